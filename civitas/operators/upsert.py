@@ -25,8 +25,18 @@ class DuplicateKeyError(ValueError):
     """A batch holds two different rows for one key."""
 
 
-def distinct_batch(batch: DataFrame, keys: list[str], check_unique: bool = True) -> DataFrame:
-    """Collapse exact repeats; fail when one key still maps to two different rows."""
+def distinct_batch(
+    batch: DataFrame, keys: list[str], check_unique: bool = True, tie_break: list[str] | None = None
+) -> DataFrame:
+    """Collapse exact repeats; fail when one key still maps to two different rows.
+
+    With ``tie_break`` columns, such a key keeps the row greatest in that order instead
+    (an aggregation on the key, so no key group is collected anywhere).
+    """
+    if tie_break:
+        values = [c for c in batch.columns if c not in keys]
+        best = F.max_by(F.struct(*values), F.struct(*tie_break, *values))
+        return batch.groupBy(*keys).agg(best.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
     batch = batch.dropDuplicates()
     if check_unique:
         clash = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
@@ -75,6 +85,7 @@ def upsert_table(
     partition_by: list[str] | None = None,
     check_unique: bool = True,
     assume_unique: bool = False,
+    tie_break: list[str] | None = None,
 ) -> None:
     """Upsert ``batch`` into catalog table ``table``, creating it on first use.
 
@@ -82,10 +93,10 @@ def upsert_table(
     batch touches are read and rewritten; the rest of the table is never scanned.
     Applying the same batch twice leaves the table unchanged. ``assume_unique`` skips
     the repeat collapse and the key check for batches unique by construction (the
-    output of an aggregation on the key).
+    output of an aggregation on the key); ``tie_break`` settles keys listed twice.
     """
     if not assume_unique:
-        batch = distinct_batch(batch, keys, check_unique)
+        batch = distinct_batch(batch, keys, check_unique, tie_break)
     if not spark.catalog.tableExists(table):
         write_table(batch, table, mode="fail", partition_by=partition_by)
         return

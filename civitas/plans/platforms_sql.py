@@ -63,7 +63,7 @@ VERSION_CHANGES_SQL = _CHANGES + "\nSELECT * FROM changes"
 CHANGE_HISTORY_SQL = _CHANGES + """
 SELECT "Namespace", "Name", "Old_Version", "New_Version",
        CASE WHEN "Old_Version" = '' THEN 'new' ELSE 'updated' END AS "Change_Type",
-       TIMESTAMP '2025-11-20 00:00:00' AS "Changed_At"
+       TIMESTAMPTZ '2025-11-20 00:00:00+00' AS "Changed_At"
 FROM changes
 """
 

@@ -30,7 +30,7 @@ WITH monthly AS (
          lag(user_count, 12) OVER (PARTITION BY client ORDER BY m) AS user_count_12_months_ago
   FROM running
 )
-SELECT client, m AS created_at, CAST(user_count AS BIGINT) AS user_count,
+SELECT client, m AT TIME ZONE 'UTC' AS created_at, CAST(user_count AS BIGINT) AS user_count,
        CAST(user_count_12_months_ago AS BIGINT) AS user_count_12_months_ago
 FROM lagged WHERE m >= TIMESTAMP '2025-06-01 00:00:00'
 """
