@@ -78,7 +78,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """
     checkpoint_root(spark)
     columns = spark.table(table).columns
-    staged = df.select(*columns).checkpoint(eager=True)
+    staged = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in columns]).checkpoint(eager=True)
     with_dynamic = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
