@@ -237,6 +237,18 @@ def form_answerers_status(form_answers: DataFrame, components_df: DataFrame) ->
     )
 
 
+def approx_distinct_participants(participations: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct participants per tenant and component, with exact row counts.
+
+    HyperLogLog++ sketches merge map-side, so a hot tenant or component costs a fixed
+    sketch, never a set of its users; ``relative_error`` is the sketch's standard error.
+    """
+    return participations.groupBy("client", "decidim_component_id").agg(
+        F.approx_count_distinct("user_id", relative_error).alias("approx_users"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 # --- jobs over a folder of tables ------------------------------------------------------
 
 
@@ -296,3 +308,7 @@ def run_comment_authoring_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_form_answerers_status(spark: SparkSession, folder: str) -> DataFrame:
     return form_answerers_status(read_table(spark, folder, "form_answers"), read_table(spark, folder, "components"))
+
+
+def run_approx_distinct_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_distinct_participants(read_table(spark, folder, "participations"))
