@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -50,7 +51,7 @@ def write_csv_per_group(
         .option("nullValue", "")
         .csv(staging)
     )
-    fs, staging_path = _fs(spark, staging)
+    fs, staging_path = hadoop_fs(spark, staging)
     jvm = spark.sparkContext._jvm
     for value, name in names.items():
         group_dir = jvm.org.apache.hadoop.fs.Path(staging_path, f"{group_column}={value}")
@@ -67,5 +68,5 @@ def write_csv_per_group(
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files directly inside ``folder``."""
-    fs, path = _fs(spark, folder)
+    fs, path = hadoop_fs(spark, folder)
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isFile())
