@@ -60,3 +60,25 @@ def publish_aggregates(
 def run_cross_tenant_publish(spark: SparkSession, folder: str) -> DataFrame:
     database = fresh_database(spark, "cross_tenant_publish")
     return publish_aggregates(spark, folder, database)
+
+
+def run_write_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the user list with declared column types in each mode; return the final table.
+
+    ``fail`` creates the table, ``append`` adds a second copy of the rows, ``replace``
+    leaves exactly one copy again; writing in ``fail`` mode once more must be refused.
+    """
+    from pyspark.errors import AnalysisException
+
+    database = fresh_database(spark, "write_table")
+    table = f"{database}.users"
+    declared = {"sign_in_count": "int", "decidim_user_id": "bigint"}
+    rows = tenants.run_users(spark, folder)
+    write_table(rows, table, mode="fail", column_types=declared)
+    write_table(rows, table, mode="append", column_types=declared)
+    write_table(rows, table, mode="replace", column_types=declared)
+    try:
+        write_table(rows, table, mode="fail", column_types=declared)
+    except AnalysisException:
+        return spark.table(table)
+    raise RuntimeError(f"fail mode overwrote existing table {table}")

@@ -26,3 +26,9 @@ CROSS_TENANT_PUBLISH_SQL = "\nUNION ALL\n".join(
     f"CAST((SELECT count(*) FROM ({sql}) AS q) AS BIGINT) AS row_count"
     for name, sql in _METRIC_SQL.items()
 )
+
+WRITE_TABLE_SQL = """
+SELECT client, id AS decidim_user_id, email, date_of_birth, gender, created_at, CAST(sign_in_count AS INTEGER) AS sign_in_count,
+       current_sign_in_at, confirmed, managed, admin, deleted_at, blocked
+FROM members
+"""
