@@ -40,14 +40,15 @@ def store_by_month(
 ) -> None:
     """Write ``log`` to ``table`` partitioned by month label.
 
-    Rows are sorted within each task by (partition, host, ts) and not shuffled: every
-    task writes its own files per month, and the sort gives Parquet min/max statistics
-    that skip row groups on host and time filters.
+    Rows are rebalanced by month (adaptive execution splits a big month into several
+    tasks of about the advisory size) and sorted within each task by (partition, host,
+    ts), so files come out few, sized, and with Parquet min/max statistics that skip row
+    groups on host and time filters.
     """
     labelled = log.withColumn(PARTITION_COLUMN, month_label(F.col(ts_column), as_of, horizon_months))
     order = [PARTITION_COLUMN, *[c for c in cluster_by if c in log.columns]]
     (
-        labelled.sortWithinPartitions(*order)
+        labelled.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(*order)
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy(PARTITION_COLUMN)

@@ -36,6 +36,19 @@ def cast_columns(df: DataFrame, column_types: dict[str, str] | None) -> DataFram
     return df.select(*[F.col(c).cast(column_types[c]).alias(c) if c in column_types else F.col(c) for c in df.columns])
 
 
+def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it has rows for (tasks x
+    partitions small files). The rebalance hint shuffles rows by the partition columns,
+    and adaptive execution splits a partition that is too big into several tasks and
+    merges small ones, so files come out near the advisory size even for a hot day.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(
     df: DataFrame,
     table: str,
@@ -49,7 +62,7 @@ def write_table(
     ``column_types`` declares column types (applied as casts, so the stored schema is
     the declared one). An empty DataFrame still creates the table with its schema.
     """
-    writer = cast_columns(df, column_types).write.format(fmt).mode(WRITE_MODES[mode])
+    writer = rebalanced(cast_columns(df, column_types), partition_by).write.format(fmt).mode(WRITE_MODES[mode])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
@@ -77,8 +90,11 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     re-reads files it is replacing, even when a task is retried.
     """
     checkpoint_root(spark)
-    columns = spark.table(table).columns
+    stored = spark.table(table)
+    columns = stored.columns
+    partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     staged = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in columns]).checkpoint(eager=True)
+    staged = rebalanced(staged, partition_by)
     with_dynamic = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -15,6 +15,7 @@ collected (metadata only) to fix each table's schema.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,13 @@ def campaign_columns(wide: DataFrame) -> DataFrame:
     return out
 
 
-def ingest_day(spark: SparkSession, payloads: DataFrame, database: str, day: dt.date) -> DataFrame:
-    """Load one day into ``<database>.<report>`` tables; return the status per (tenant, report)."""
+def ingest_day(
+    spark: SparkSession, payloads: DataFrame, database: str, day: dt.date, parallelism: int = 4
+) -> DataFrame:
+    """Load one day into ``<database>.<report>`` tables; return the status per (tenant, report).
+
+    The report tables are independent, so ``parallelism`` of them are written at once.
+    """
     checkpoint_root(spark)
     fetches = load_status(fetches_of_day(payloads, day)).checkpoint(eager=True)
     errors = fetches.where(F.col("status") == "error").select(
@@ -78,7 +84,9 @@ def ingest_day(spark: SparkSession, payloads: DataFrame, database: str, day: dt.
         schema.setdefault(r.report, []).append((r.key, SPARK_TYPES[r.spark_type]))
     entry = F.from_json(F.col("elem"), "map<string,string>")
     lowered_entry = F.transform_keys(entry, lambda k, v: F.lower(k))
-    for report, columns in schema.items():
+
+    def load(report: str) -> None:
+        columns = schema[report]
         rows = tree.where(F.col("report") == report)
         values = [typed_column(lowered_entry[key], kind).alias(key) for key, kind in columns if "." not in key]
         dotted = [(key, kind) for key, kind in columns if "." in key]
@@ -94,6 +102,9 @@ def ingest_day(spark: SparkSession, payloads: DataFrame, database: str, day: dt.
         if report.startswith("campaign"):
             wide = campaign_columns(wide)
         append_evolving(spark, f"{database}.{report}", wide, partition_by=["client", "date"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(load, sorted(schema)))
     counts = tree.groupBy("client", "report").agg(F.count(F.lit(1)).alias("rows_loaded"))
     return fetches.join(counts, ["client", "report"], "left").select(
         "client", "report", "day", "status",

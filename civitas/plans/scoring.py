@@ -1,10 +1,10 @@
 """Spam scoring of user accounts, learned from the reviewed ones.
 
 Reviewed accounts (``spam`` not null) are the labels; every other account column can be
-a feature. The model is a Spark ML pipeline (feature assembly, gradient-boosted trees)
-trained on the executors. Labelled accounts get out-of-fold scores: accounts are split
-into folds by a seeded hash of their key, and each fold is scored by a model that never
-saw it. Unlabelled accounts are scored by the model trained on all labels, which is
+a feature. The model is a Spark ML pipeline (feature assembly, standardisation,
+regularised logistic regression) trained on the executors. Labelled accounts get
+out-of-fold scores: accounts are split into folds by a seeded hash of their key, and
+each fold is scored by a model that never saw it. Unlabelled accounts are scored by the model trained on all labels, which is
 saved for reuse. The same seed gives the same folds, models and scores.
 """
 
@@ -13,8 +13,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +56,12 @@ def account_features(members: DataFrame) -> DataFrame:
     )
 
 
-def spam_pipeline(seed: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, trees])
+def spam_pipeline() -> Pipeline:
+    """Assemble, standardise, then an L2-regularised logistic regression (deterministic)."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    return Pipeline(stages=[assembler, scaler, model])
 
 
 def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def score_accounts(members: DataFrame, folds: int = 5, seed: int = 7) -> tuple[D
         "fold", F.pmod(F.xxhash64("client", "id", F.lit(seed)), F.lit(folds))
     )
     labelled = features.where(F.col("label").isNotNull())
-    pipeline = spam_pipeline(seed)
+    pipeline = spam_pipeline()
     held_out = []
     for k in range(folds):
         model = pipeline.fit(labelled.where(F.col("fold") != k))

@@ -31,4 +31,4 @@ def test_same_seed_same_scores_and_model_reloads(spark, sf001, scratch_dir):
     assert a == b
     model.save(f"{scratch_dir}/model")
     reloaded = PipelineModel.load(f"{scratch_dir}/model")
-    assert len(reloaded.stages) == 2
+    assert len(reloaded.stages) == 3
