@@ -120,6 +120,32 @@ def proposals_export(proposals: DataFrame, tenant: str, as_of: dt.datetime | str
     )
 
 
+ARTICLE_COLUMNS = ["id", "name", "category", "status", "published", "url", "updated_at"]
+
+
+def articles_with_category(articles: DataFrame, categories: DataFrame) -> DataFrame:
+    """Help-centre articles with their category name and a ``published`` flag.
+
+    ``articles`` carry a list of category ids; an article listed in two categories gives
+    two rows with the same id, which a sync must settle (the latest ``updated_at`` and
+    then the category name win). Categories are a small dimension, joined by
+    equi-join on the exploded id (broadcast by Catalyst when measured small).
+    """
+    exploded = articles.select(
+        "id", "name", "status", "url", "updated_at", F.explode_outer("category_ids").alias("category_id")
+    )
+    named = exploded.join(categories.select(F.col("id").alias("category_id"), F.col("name").alias("category")), "category_id", "left")
+    return named.select(
+        "id", "name", "category", "status", (F.col("status") == "published").alias("published"), "url", "updated_at"
+    )
+
+
+def sync_articles(spark: SparkSession, table: str, articles: DataFrame, categories: DataFrame) -> None:
+    """Upsert articles into the sheet by article id; repeated ids settled by recency."""
+    rows = articles_with_category(articles, categories)
+    upsert_table(spark, table, rows, ["id"], tie_break=["updated_at", "category"])
+
+
 # --- jobs over a folder of tables ------------------------------------------------------
 
 DAY = "2025-06-30"

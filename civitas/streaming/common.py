@@ -30,3 +30,21 @@ def run_available(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name} failed: {error}")
+
+
+def upsert_batches(apply):
+    """A ``foreachBatch`` function that persists each micro-batch once and skips empty ones.
+
+    The micro-batch is read several times by an upsert (key pick, merge, write);
+    persisting it keeps the streaming plan from running again for each read.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run

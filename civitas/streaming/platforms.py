@@ -23,7 +23,7 @@ from civitas.operators.upsert import upsert_table
 from civitas.plans.platforms import HISTORY_COLUMNS, HISTORY_KEYS, flatten_platforms
 from civitas.session import new_checkpoint_folder, use_utc
 from civitas.sources.tables import table_path
-from civitas.streaming.common import file_stream, run_available
+from civitas.streaming.common import file_stream, run_available, upsert_batches
 
 CHANGE_SCHEMA = (
     "Namespace string, Name string, Old_Version string, New_Version string, Change_Type string, Changed_At timestamp"
@@ -77,7 +77,7 @@ def start_version_change_stream(
     return (
         version_change_stream(observations).writeStream.queryName(name).outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(upsert_batches(upsert))
         .trigger(availableNow=True)
         .start()
     )

@@ -17,7 +17,7 @@ from civitas.operators.upsert import upsert_table
 from civitas.plans.contacts import PROSPECT_KEYS, normalised_identity
 from civitas.session import new_checkpoint_folder, use_utc
 from civitas.sources.tables import table_path
-from civitas.streaming.common import file_stream, run_available
+from civitas.streaming.common import file_stream, run_available, upsert_batches
 
 
 def first_seen(exports: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def start_first_seen_stream(
     return (
         first_seen(exports).writeStream.queryName(name).outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(upsert_batches(upsert))
         .trigger(availableNow=True)
         .start()
     )

@@ -26,7 +26,7 @@ from civitas.plans.usage import USAGE_COLUMNS, USAGE_KEYS, daily_usage, normalis
 from civitas.plans.usage import upsert_daily_usage
 from civitas.session import new_checkpoint_folder, use_utc
 from civitas.sources.tables import read_table, table_path
-from civitas.streaming.common import file_stream, run_available
+from civitas.streaming.common import file_stream, run_available, upsert_batches
 
 WATERMARK = "1 day"
 WATERMARK_DELAY = dt.timedelta(days=1)
@@ -56,7 +56,7 @@ def start_rollup(spark: SparkSession, calls: DataFrame, table: str, checkpoint:
     return (
         windowed_usage(calls).writeStream.queryName("daily_usage_rollup").outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(upsert_batches(upsert))
         .trigger(availableNow=True)
         .start()
     )
