@@ -249,6 +249,34 @@ def approx_distinct_participants(participations: DataFrame, relative_error: floa
     )
 
 
+def daily_active_participants(participations: DataFrame, window_days: int = 7) -> DataFrame:
+    """Distinct participating users per tenant and UTC day, and over the trailing window.
+
+    One row per (tenant, day) with at least one participation. ``active_users`` counts
+    distinct known users that day, ``active_users_7d`` over the ``window_days`` days
+    ending that day. The rolling count is exact: each (tenant, user, day) is expanded to
+    the days whose window it falls in and counted distinct there, so no window ever
+    gathers its users in one place.
+    """
+    day = F.to_date("participation_date")
+    days = participations.select("client", day.alias("day")).distinct()
+    user_days = participations.where(F.col("user_id").isNotNull()).select("client", "user_id", day.alias("day")).distinct()
+    daily = user_days.groupBy("client", "day").agg(F.count(F.lit(1)).alias("active_users"))
+    spread = user_days.select(
+        "client", "user_id",
+        F.explode(F.sequence(F.col("day"), F.date_add("day", window_days - 1))).alias("day"),
+    ).distinct()
+    rolling = spread.groupBy("client", "day").agg(F.count(F.lit(1)).alias(f"active_users_{window_days}d"))
+    return (
+        days.join(daily, ["client", "day"], "left").join(rolling, ["client", "day"], "left")
+        .select(
+            "client", "day",
+            F.coalesce("active_users", F.lit(0)).alias("active_users"),
+            F.coalesce(f"active_users_{window_days}d", F.lit(0)).alias(f"active_users_{window_days}d"),
+        )
+    )
+
+
 # --- jobs over a folder of tables ------------------------------------------------------
 
 
@@ -312,3 +340,8 @@ def run_form_answerers_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_distinct_participants(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_participants(read_table(spark, folder, "participations"))
+
+
+def run_daily_active_participants(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return daily_active_participants(read_table(spark, folder, "participations"))

@@ -114,3 +114,17 @@ GROUP BY client, decidim_questionnaire_id, registered_answerer, questionnaire_ti
          ps_title, component_published_at
 ORDER BY client, decidim_questionnaire_id
 """
+
+DAILY_ACTIVE_PARTICIPANTS_SQL = """
+WITH user_days AS (
+  SELECT DISTINCT client, CAST(participation_date AT TIME ZONE 'UTC' AS DATE) AS d, user_id
+  FROM participations WHERE user_id IS NOT NULL
+), days AS (
+  SELECT DISTINCT client, CAST(participation_date AT TIME ZONE 'UTC' AS DATE) AS d FROM participations
+)
+SELECT days.client, days.d AS day,
+       (SELECT count(*) FROM user_days u WHERE u.client = days.client AND u.d = days.d) AS active_users,
+       (SELECT count(DISTINCT u.user_id) FROM user_days u
+         WHERE u.client = days.client AND u.d BETWEEN days.d - 6 AND days.d) AS active_users_7d
+FROM days
+"""

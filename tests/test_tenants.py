@@ -19,6 +19,7 @@ CASES = [
     (T.run_proposal_authoring_users, S.PROPOSAL_AUTHORING_USERS_SQL, ["client", "proposals_count"]),
     (T.run_comment_authoring_users, S.COMMENT_AUTHORING_USERS_SQL, ["client", "comments_count"]),
     (T.run_form_answerers_status, S.FORM_ANSWERERS_STATUS_SQL, ["client", "decidim_questionnaire_id"]),
+    (T.run_daily_active_participants, S.DAILY_ACTIVE_PARTICIPANTS_SQL, None),
 ]
 
 
