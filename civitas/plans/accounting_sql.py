@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the invoice journal jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the invoice journal jobs return."""
 
 _PENDING = """
 pending AS (

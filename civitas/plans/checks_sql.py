@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the key checks."""
+"""Expected-result SQL (DuckDB dialect) for the key checks."""
 
 CHECK_PRIMARY_KEY_SQL = """
 SELECT client, participation_id, 'null' AS kind, count(*) AS rows

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for prospects and proposal exports."""
+"""Expected-result SQL (DuckDB dialect) for prospects and proposal exports."""
 
 _FORMATTED = """
 formatted AS (

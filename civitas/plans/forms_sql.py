@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the questionnaire jobs, for valbrune's listed questionnaires."""
+"""Expected-result SQL (DuckDB dialect) for the questionnaire jobs, for valbrune's listed questionnaires."""
 
 _SELECTED = """
 selected AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for platform snapshots and version changes."""
+"""Expected-result SQL (DuckDB dialect) for platform snapshots and version changes."""
 
 
 def _snapshot(name: str, cutoff: str) -> str:

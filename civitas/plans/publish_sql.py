@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect): row counts of every published aggregate."""
+"""Expected-result SQL (DuckDB dialect): row counts of every published aggregate."""
 
 from civitas.plans import reports_sql, tenants_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the nightly report load of 2025-06-20 (run date 2025-06-21)."""
+"""Expected-result SQL (DuckDB dialect) for the nightly report load of 2025-06-20 (run date 2025-06-21)."""
 
 NIGHTLY_REPORT_INGEST_SQL = """
 WITH fetches AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics report jobs."""
+"""Expected-result SQL (DuckDB dialect) for the analytics report jobs."""
 
 _CLASSIFIED = """
 classified AS (

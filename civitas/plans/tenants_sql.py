@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each cross-tenant metric returns.
+"""Expected-result SQL (DuckDB dialect) stating what each cross-tenant metric returns.
 
 Tables are referenced by their plain names; calendar logic is pinned to UTC with
 ``AT TIME ZONE 'UTC'`` so the statements do not depend on the session zone.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the model-usage rollups return.
+"""Expected-result SQL (DuckDB dialect) stating what the model-usage rollups return.
 
 The exact p95 is written out from its definition: the smallest latency whose count of
 values at or below it reaches 95% of the group's non-null latencies.

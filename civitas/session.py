@@ -63,18 +63,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: the context's, else ``spark.checkpoint.dir``.
 
     When the session names none, one is set under the warehouse directory so that
     ``DataFrame.checkpoint`` and streaming checkpoints land on shared storage.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = f"{warehouse_root(spark)}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", folder)
-    folder = folder.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints").rstrip("/")
+    context.setCheckpointDir(folder)
     return folder
 
 

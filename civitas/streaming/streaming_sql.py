@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
+"""Expected-result SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
 from civitas.plans.usage_sql import DAILY_USAGE_BACKFILL_SQL
 
