@@ -159,3 +159,17 @@ WITH reports(report) AS (
 SELECT c.client, r.report, DATE '2025-06-20' AS day, 'day' AS period, 1 AS expanded, -1 AS filter_limit
 FROM (SELECT DISTINCT client FROM components) c, reports r
 """
+
+VISITS_BY_DAY_SQL = "WITH" + _latest("report = 'visits'", "kind = 'object'") + """
+SELECT client, day AS date,
+       CAST(json_extract(elem, '$.bounce_count') AS BIGINT) AS bounce_count,
+       json_extract_string(elem, '$.bounce_rate') AS bounce_rate,
+       CAST(json_extract(elem, '$.nb_actions') AS BIGINT) AS nb_actions,
+       CAST(json_extract(elem, '$.nb_uniq_visitors') AS BIGINT) AS nb_uniq_visitors,
+       CAST(json_extract(elem, '$.nb_users') AS BIGINT) AS nb_users,
+       CAST(json_extract(elem, '$.nb_visits') AS BIGINT) AS nb_visits,
+       json_extract_string(elem, '$.nb_visits_converted.rate') AS "nb_visits_converted.rate",
+       CAST(json_extract(elem, '$.nb_visits_converted.value') AS BIGINT) AS "nb_visits_converted.value",
+       CAST(json_extract(elem, '$.sum_visit_length') AS BIGINT) AS sum_visit_length
+FROM tree
+"""
