@@ -10,6 +10,7 @@ saved for reuse. The same seed gives the same folds, models and scores.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -76,11 +77,16 @@ def score_accounts(members: DataFrame, folds: int = 5, seed: int = 7) -> tuple[D
     )
     labelled = features.where(F.col("label").isNotNull())
     pipeline = spam_pipeline()
-    held_out = []
-    for k in range(folds):
-        model = pipeline.fit(labelled.where(F.col("fold") != k))
-        held_out.append(_score(model, labelled.where(F.col("fold") == k)))
-    full = pipeline.fit(labelled)
+
+    def fit(k: int) -> PipelineModel:
+        return pipeline.fit(labelled if k < 0 else labelled.where(F.col("fold") != k))
+
+    # The fold models are independent Spark jobs; fitting them concurrently keeps the
+    # cluster busy while each fit waits on its short optimisation steps.
+    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+        models = list(pool.map(fit, [*range(folds), -1]))
+    held_out = [_score(models[k], labelled.where(F.col("fold") == k)) for k in range(folds)]
+    full = models[-1]
     unlabelled = _score(full, features.where(F.col("label").isNull()))
     return reduce(DataFrame.unionByName, [*held_out, unlabelled]), full
 

@@ -128,9 +128,12 @@ def approx_latency_p95(calls: DataFrame, accuracy: int = 10000) -> DataFrame:
 def upsert_daily_usage(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Upsert rollup rows into the daily usage table, keyed by day and the four keys.
 
-    The table is partitioned by day, so a daily run rewrites one partition only.
+    The table is partitioned by month (``yyyy-MM`` of the day): a daily run reads and
+    rewrites one month of rollup rows, and a year of history is twelve partitions
+    rather than 365 small ones.
     """
-    upsert_table(spark, table, rows.select(*USAGE_COLUMNS), USAGE_KEYS, partition_by=["day"], assume_unique=True)
+    batch = rows.select(*USAGE_COLUMNS).withColumn("month", F.date_format("day", "yyyy-MM"))
+    upsert_table(spark, table, batch, USAGE_KEYS, partition_by=["month"], assume_unique=True)
 
 
 def maintain_usage(
@@ -154,7 +157,8 @@ def maintain_usage(
     labels = [target.strftime("%Y_%m"), partitions.DEFAULT_PARTITION]
     stored = spark.table(log_table).where(F.col(partitions.PARTITION_COLUMN).isin(labels))
     upsert_daily_usage(spark, usage_table, daily_usage(stored, target))
-    return spark.table(usage_table).where(F.col("day") == _day(target)).select(*USAGE_COLUMNS)
+    month = F.lit(target.strftime("%Y-%m"))
+    return spark.table(usage_table).where((F.col("month") == month) & (F.col("day") == _day(target))).select(*USAGE_COLUMNS)
 
 
 # --- jobs over a folder of tables ------------------------------------------------------
