@@ -118,3 +118,24 @@ def test_coerce_numeric_modes(spark):
     assert [tuple(r) for r in coerce_numeric(df).collect()] == [(1.5, None, 3), (None, 2.0, 4)]
     with pytest.raises(Exception, match="not a number"):
         coerce_numeric(df, errors="raise").collect()
+
+
+def test_outbox_delivery_sends_every_message(spark, scratch_dir):
+    from civitas.operators.outbox import deliver
+
+    outbox = spark.createDataFrame([(json.dumps({"n": i}),) for i in range(25)], "message string")
+    target = f"{scratch_dir}/sent"
+
+    def write_file(message):
+        # Made-up delivery endpoint for the test: one file per message.
+        import hashlib
+        import os
+
+        os.makedirs(target, exist_ok=True)
+        with open(os.path.join(target, hashlib.sha1(message.encode()).hexdigest()), "w") as fh:
+            fh.write(message)
+
+    assert deliver(outbox, write_file, parallelism=4) == 25
+    import os
+
+    assert len(os.listdir(target)) == 25
