@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.session import checkpoint_root, new_run_folder
+from civitas.session import new_run_folder
 
 WRITE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
@@ -86,21 +86,21 @@ def write_folder(
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace exactly the partitions of ``table`` that ``df`` holds rows for.
 
-    ``df`` is materialised in the shared checkpoint folder first, so the write never
-    re-reads files it is replacing, even when a task is retried.
+    Dynamic partition overwrite writes the new files to a staging folder and swaps the
+    touched partition folders only when the job commits, so ``df`` may read the very
+    partitions it replaces: until the commit the old files stay in place, also for tasks
+    that are retried after an executor loss. Rows are rebalanced by the partition
+    columns first.
     """
-    checkpoint_root(spark)
     stored = spark.table(table)
-    columns = stored.columns
     partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    staged = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in columns]).checkpoint(eager=True)
-    staged = rebalanced(staged, partition_by)
-    with_dynamic = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    aligned = rebalanced(df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in stored.columns]), partition_by)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.insertInto(table, overwrite=True)
+        aligned.write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_dynamic)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
 
 def partition_rows(spark: SparkSession, table: str, column: str) -> DataFrame:

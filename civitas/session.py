@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
@@ -29,8 +31,10 @@ def build_session(
     """Create (or reuse) a session configured for civitas jobs.
 
     ``master`` defaults to the ``SPARK_MASTER`` environment variable, else ``local[*]``.
-    ``shuffle_partitions`` should be sized so one shuffle partition holds roughly
-    100-200 MB at the target data size; AQE coalesces small ones at run time.
+    ``shuffle_partitions`` is the initial shuffle width: set it for the largest shuffle
+    (shuffled bytes / ~128 MB, e.g. several thousand on a large cluster); adaptive
+    execution then coalesces small partitions to the 128 MB advisory size and splits
+    skewed ones, so smaller shuffles do not pay for the width.
     """
     builder = SparkSession.builder.appName(app_name)
     builder = builder.master(master or os.environ.get("SPARK_MASTER", "local[*]"))
