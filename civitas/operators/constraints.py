@@ -78,3 +78,18 @@ def require_no_violations(violations: DataFrame, what: str) -> None:
     first = violations.limit(1).collect()
     if first:
         raise ConstraintViolation(f"{what}: {first[0].asDict()}")
+
+
+def publish_checked(df: DataFrame, table: str, key: str, scope: list[str] | None = None) -> DataFrame:
+    """Replace ``table`` with ``df`` only when its primary key holds; return the violations.
+
+    The violations are materialised once (they are small: one row per broken key), and
+    the table is written only when there are none.
+    """
+    from civitas.operators.tables import write_table
+
+    violations = primary_key_violations(df, key, scope)
+    found = violations.limit(1).collect()
+    if not found:
+        write_table(df, table, mode="replace")
+    return violations

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitas.operators.constraints import Relation, foreign_key_violations, primary_key_violations
+from civitas.operators.constraints import Relation, foreign_key_violations, publish_checked
+from civitas.operators.tables import fresh_database
 from civitas.sources.tables import read_table
 
 # References between the platform tables, all within a tenant.
@@ -18,11 +19,14 @@ PLATFORM_RELATIONS = [
 
 
 def run_check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of the participations key (client, participation_id)."""
+    """Violations of the participations key (client, participation_id).
+
+    The table is published to a fresh database only if the key holds.
+    """
     participations = read_table(spark, folder, "participations")
-    return primary_key_violations(participations, "participation_id", scope=["client"]).select(
-        "client", "participation_id", "kind", "rows"
-    )
+    database = fresh_database(spark, "check_primary_key")
+    violations = publish_checked(participations, f"{database}.participations", "participation_id", scope=["client"])
+    return violations.select("client", "participation_id", "kind", "rows")
 
 
 def run_check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:

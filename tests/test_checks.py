@@ -40,3 +40,16 @@ def test_approx_distinct_within_bounds(spark, request, which):
         real, n = truth[key]
         assert rows == n
         assert abs(est - real) <= max(1 if real < 20 else 0, 0.05 * real)
+
+
+def test_table_is_not_published_while_violations_exist(spark):
+    from civitas.operators.constraints import publish_checked
+    from civitas.operators.tables import fresh_database
+
+    database = fresh_database(spark, "publish_checked_test")
+    bad = spark.createDataFrame([("a", 1), ("a", 1)], "client string, id long")
+    assert publish_checked(bad, f"{database}.t", "id", ["client"]).count() == 1
+    assert not spark.catalog.tableExists(f"{database}.t")
+    good = spark.createDataFrame([("a", 1), ("b", 1)], "client string, id long")
+    assert publish_checked(good, f"{database}.t", "id", ["client"]).count() == 0
+    assert spark.table(f"{database}.t").count() == 2
