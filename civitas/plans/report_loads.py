@@ -24,8 +24,8 @@ from civitas.functions.json import KIND_ERROR, KIND_LIST, KIND_OBJECT
 from civitas.operators.evolving import append_evolving, quoted
 from civitas.operators.tables import fresh_database, write_table
 from civitas.plans.reports import (
-    CAMPAIGN_COLUMNS, CAMPAIGN_SOURCE_MEDIUM, SOURCE_MEDIUM_SEPARATOR, SPARK_TYPES, column_types, entry_fields,
-    flatten_tree, typed_column, with_kind,
+    CAMPAIGN_COLUMNS, CAMPAIGN_SOURCE_MEDIUM, SOURCE_MEDIUM_SEPARATOR, SPARK_TYPES, column_log, column_types,
+    entry_fields, flatten_tree, latest_fetches, typed_column, with_kind,
 )
 from civitas.session import checkpoint_root, use_utc
 from civitas.sources.tables import read_table
@@ -62,49 +62,77 @@ def campaign_columns(wide: DataFrame) -> DataFrame:
     return out
 
 
-def ingest_day(
-    spark: SparkSession, payloads: DataFrame, database: str, day: dt.date, parallelism: int = 4
-) -> DataFrame:
-    """Load one day into ``<database>.<report>`` tables; return the status per (tenant, report).
+def wide_report_tables(spark: SparkSession, tree: DataFrame) -> dict[str, DataFrame]:
+    """One wide DataFrame per report: ``client, date, sub_type`` then one typed column per key.
 
-    The report tables are independent, so ``parallelism`` of them are written at once.
+    Column names are lower-cased; keys of object payloads are dotted paths. Names and
+    widened types come from the rows given (collected as metadata); values are read from
+    each entry's JSON map, and dotted keys from the key-value long form.
     """
-    checkpoint_root(spark)
-    fetches = load_status(fetches_of_day(payloads, day)).checkpoint(eager=True)
-    errors = fetches.where(F.col("status") == "error").select(
-        "client", "report", "day", "fetched_at",
-        F.expr("try_variant_get(try_parse_json(payload), '$.message', 'string')").alias("message"),
-    )
-    write_table(errors, f"{database}.report_quarantine", mode="append")
-    loaded = fetches.where(F.col("status") == "loaded")
-    tree = flatten_tree(spark, loaded).checkpoint(eager=True)
     fields = entry_fields(spark, tree).withColumn("key", F.lower("key"))
     schema: dict[str, list[tuple[str, str]]] = {}
-    for r in sorted(column_types(fields, ["report"]).collect(), key=lambda r: (r.report, r.first_seen.key_position, r.key)):
+    ordered = sorted(column_types(fields, ["report"]).collect(), key=lambda r: (r.report, r.first_seen.key_position, r.key))
+    for r in ordered:
         schema.setdefault(r.report, []).append((r.key, SPARK_TYPES[r.spark_type]))
-    entry = F.from_json(F.col("elem"), "map<string,string>")
-    lowered_entry = F.transform_keys(entry, lambda k, v: F.lower(k))
-
-    def load(report: str) -> None:
-        columns = schema[report]
+    entry = F.transform_keys(F.from_json(F.col("elem"), "map<string,string>"), lambda k, v: F.lower(k))
+    entry_key = ["client", "day", "fetched_at", "path"]
+    tables = {}
+    for report, columns in schema.items():
         rows = tree.where(F.col("report") == report)
-        values = [typed_column(lowered_entry[key], kind).alias(key) for key, kind in columns if "." not in key]
+        values = [typed_column(entry[key], kind).alias(key) for key, kind in columns if "." not in key]
         dotted = [(key, kind) for key, kind in columns if "." in key]
-        wide = rows.select("client", F.col("day").alias("date"), "sub_type", "path", *values)
+        wide = rows.select(*entry_key, "sub_type", *values)
         if dotted:
             nested = (
                 fields.where((F.col("report") == report) & F.col("key").contains("."))
-                .groupBy("client", "path").pivot("key", [k for k, _ in dotted]).agg(F.first("text"))
+                .groupBy(*entry_key).pivot("key", [k for k, _ in dotted]).agg(F.first("text"))
             )
-            nested = nested.select("client", "path", *[typed_column(F.col(quoted(k)), t).alias(k) for k, t in dotted])
-            wide = wide.join(nested, ["client", "path"], "left")
-        wide = wide.drop("path")
+            nested = nested.select(*entry_key, *[typed_column(F.col(quoted(k)), t).alias(k) for k, t in dotted])
+            wide = wide.join(nested, entry_key, "left")
+        wide = wide.select(
+            "client", F.col("day").alias("date"), *[F.col(quoted(c)) for c in wide.columns if c not in entry_key]
+        )
         if report.startswith("campaign"):
             wide = campaign_columns(wide)
-        append_evolving(spark, f"{database}.{report}", wide, partition_by=["client", "date"])
+        tables[report] = wide
+    return tables
+
+
+def load_report_tables(
+    spark: SparkSession, tree: DataFrame, database: str, parallelism: int = 4, by_month: bool = False
+) -> None:
+    """Store each report's rows in ``<database>.<report>`` with schema evolution.
+
+    Each table is partitioned by tenant and date (or, for history tables, by month), and
+    a load replaces the partitions it holds rows for. The tables are independent, so
+    ``parallelism`` of them are written at once.
+    """
+    tables = wide_report_tables(spark, tree)
+    partition_by = ["month"] if by_month else ["client", "date"]
+
+    def load(report: str) -> None:
+        rows = tables[report]
+        if by_month:
+            rows = rows.withColumn("month", F.date_format("date", "yyyy-MM"))
+        append_evolving(spark, f"{database}.{report}", rows, partition_by=partition_by)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(load, sorted(schema)))
+        list(pool.map(load, sorted(tables)))
+
+
+def ingest_day(
+    spark: SparkSession, payloads: DataFrame, database: str, day: dt.date, parallelism: int = 4
+) -> DataFrame:
+    """Load one day into ``<database>.<report>`` tables; return the status per (tenant, report)."""
+    checkpoint_root(spark)
+    fetches = load_status(fetches_of_day(payloads, day)).checkpoint(eager=True)
+    errors = fetches.where(F.col("status") == "error").select(
+        "client", "report", "day", "fetched_at",
+        F.expr("try_variant_get(try_parse_json(payload), '$.message', 'string')").alias("message"),
+    )
+    write_table(errors, f"{database}.report_quarantine", mode="append")
+    tree = flatten_tree(spark, fetches.where(F.col("status") == "loaded")).checkpoint(eager=True)
+    load_report_tables(spark, tree, database, parallelism)
     counts = tree.groupBy("client", "report").agg(F.count(F.lit(1)).alias("rows_loaded"))
     return fetches.join(counts, ["client", "report"], "left").select(
         "client", "report", "day", "status",
@@ -112,8 +140,40 @@ def ingest_day(
     )
 
 
+def evolve_history(
+    spark: SparkSession, payloads: DataFrame, database: str, batches: int = 2, parallelism: int = 4
+) -> None:
+    """Load the stored history of every report in ``batches`` date ranges, oldest first.
+
+    Each range is a separate load with its own observed columns and types, so columns
+    that appear later are added (older rows read null) and a type that widens later
+    rewrites the older files. History tables are partitioned by month, so a range load
+    replaces whole months. Only the first and last day reach the driver.
+    """
+    checkpoint_root(spark)
+    latest = latest_fetches(payloads, lists_only=False)
+    first, last = latest.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return
+    span = (last - first).days + 1
+    bounds = [first + dt.timedelta(days=span * i // batches) for i in range(batches)] + [last + dt.timedelta(days=1)]
+    for start, end in zip(bounds, bounds[1:]):
+        part = latest.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
+        tree = flatten_tree(spark, part).checkpoint(eager=True)
+        load_report_tables(spark, tree, database, parallelism, by_month=True)
+
+
 def run_nightly_report_ingest(spark: SparkSession, folder: str, run_date: str = "2025-06-21") -> DataFrame:
     use_utc(spark)
     day = dt.date.fromisoformat(run_date[:10]) - dt.timedelta(days=1)
     database = fresh_database(spark, "nightly_report_ingest")
     return ingest_day(spark, read_table(spark, folder, "report_payloads"), database, day)
+
+
+def run_append_evolving(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every report's history in evolving tables, loaded in two date ranges; return
+    the column log (report, column, widened type, first day with a value)."""
+    use_utc(spark)
+    payloads = read_table(spark, folder, "report_payloads")
+    evolve_history(spark, payloads, fresh_database(spark, "append_evolving"))
+    return column_log(spark, payloads)

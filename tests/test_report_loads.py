@@ -15,6 +15,25 @@ def test_matches_sql(spark, request, which):
     assert_matches_sql(L.run_nightly_report_ingest(spark, folder), folder, S.NIGHTLY_REPORT_INGEST_SQL)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_history_load_matches_column_log(spark, request, which):
+    from civitas.plans import reports_sql
+
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(L.run_append_evolving(spark, folder), folder, reports_sql.APPEND_EVOLVING_SQL)
+
+
+def test_history_tables_add_columns_and_widen(spark, sf001):
+    payloads = spark.read.parquet(f"{sf001}/report_payloads.parquet")
+    database = fresh_database(spark, "history_test")
+    L.evolve_history(spark, payloads, database)
+    table = spark.table(f"{database}.users_country")
+    types = dict(table.dtypes)
+    assert types["bounce_rate"] == "string" and types["nb_users"] == "bigint"
+    first_nb_users = table.where("nb_users IS NOT NULL").agg({"date": "min"}).first()[0]
+    assert table.where(f"date < DATE'{first_nb_users}'").count() > 0
+
+
 def test_tables_hold_the_loaded_day(spark, sf001):
     import datetime as dt
 
