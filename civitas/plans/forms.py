@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators.tables import fresh_database, write_table
+from civitas.session import checkpoint_root
 from civitas.sources.tables import read_table
 
 DEFAULT_LISTED = {"valbrune": [100, 101, 102]}
@@ -94,21 +95,33 @@ def filter_cells(concatenated: DataFrame) -> DataFrame:
 
 def column_labels(cells: DataFrame, client: str, questionnaire_id: int) -> list[str]:
     """Cleaned labels of one questionnaire, ordered by their label before cleaning."""
-    raw = cells.where((F.col("client") == client) & (F.col("decidim_questionnaire_id") == questionnaire_id))
-    pairs = raw.select("raw_label", "label").distinct().collect()
-    ordered: list[str] = []
-    for _, label in sorted((r.raw_label, r.label) for r in pairs):
-        if label not in ordered:
-            ordered.append(label)
-    return ordered
-
-
-def pivot_answers(cells: DataFrame, client: str, questionnaire_id: int) -> DataFrame:
-    """Wide filter table of one questionnaire: ``session_token`` then one column per label."""
-    labels = column_labels(cells, client, questionnaire_id)
+    return all_column_labels(
+        cells.where((F.col("client") == client) & (F.col("decidim_questionnaire_id") == questionnaire_id))
+    ).get((client, int(questionnaire_id)), [])
+
+
+def all_column_labels(cells: DataFrame) -> dict[tuple[str, int], list[str]]:
+    """Cleaned labels of every questionnaire in ``cells`` in one job (metadata only)."""
+    pairs = cells.select("client", "decidim_questionnaire_id", "raw_label", "label").distinct().collect()
+    labels: dict[tuple[str, int], list[str]] = {}
+    for r in sorted(pairs, key=lambda r: (r.client, r.decidim_questionnaire_id, r.raw_label, r.label)):
+        ordered = labels.setdefault((r.client, int(r.decidim_questionnaire_id)), [])
+        if r.label not in ordered:
+            ordered.append(r.label)
+    return labels
+
+
+def pivot_answers(
+    cells: DataFrame, client: str, questionnaire_id: int, labels: list[str] | None = None
+) -> DataFrame:
+    """Wide filter table of one questionnaire: ``session_token`` then one column per label.
+
+    Cells are unique per (session, label), so the pivot's ``first`` picks the one value.
+    """
+    if labels is None:
+        labels = column_labels(cells, client, questionnaire_id)
     one = cells.where((F.col("client") == client) & (F.col("decidim_questionnaire_id") == questionnaire_id))
-    per_label = one.groupBy("session_token", "label").agg(F.first("value").alias("value"))
-    return per_label.groupBy("session_token").pivot("label", labels).agg(F.first("value"))
+    return one.groupBy("session_token").pivot("label", labels).agg(F.first("value"))
 
 
 def refresh_filter_tables(
@@ -121,12 +134,15 @@ def refresh_filter_tables(
     listed_df = listed_table(spark, listed)
     selected = select_answers(form_answers, listed_df)
     check_listed(selected, listed_df)
-    cells = filter_cells(concat_answers(selected))
+    checkpoint_root(spark)
+    cells = filter_cells(concat_answers(selected)).checkpoint(eager=True)
+    labels = all_column_labels(cells)
     report = []
     for client, ids in listed.items():
         for questionnaire_id in ids:
             table = f"{database}.{_slug(client)}_questionnaire_{int(questionnaire_id)}_filters"
-            write_table(pivot_answers(cells, client, questionnaire_id), table, mode="replace")
+            wide = pivot_answers(cells, client, questionnaire_id, labels.get((client, int(questionnaire_id)), []))
+            write_table(wide, table, mode="replace")
             stored = spark.table(table)
             report.append((client, int(questionnaire_id), table, stored.count(), len(stored.columns)))
     return spark.createDataFrame(
