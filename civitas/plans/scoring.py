@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.operators.ranking import top_per_group
 from civitas.session import new_run_folder
 from civitas.sources.tables import read_table
 
@@ -96,3 +97,21 @@ def run_spam_account_scoring(spark: SparkSession, folder: str, seed: int = 7) ->
     scores, model = score_accounts(read_table(spark, folder, "members"), seed=seed)
     model.save(f"{new_run_folder(spark, 'spam_account_scoring')}/model")
     return scores
+
+
+def review_queue(scores: DataFrame, members: DataFrame, per_tenant: int = 20) -> DataFrame:
+    """Per tenant, the unreviewed accounts with the highest spam score, for moderators.
+
+    Ties are broken by account id. The top-k runs salted, so a tenant with most of the
+    accounts is still ranked by many tasks.
+    """
+    unreviewed = members.where(F.col("spam").isNull()).select("client", "id", "email", "created_at")
+    candidates = scores.join(unreviewed, ["client", "id"])
+    top = top_per_group(candidates, ["client"], [F.col("score").desc(), F.col("id").asc()], per_tenant)
+    return top.select("client", "rank", "id", "email", "created_at", "score")
+
+
+def run_spam_review_queue(spark: SparkSession, folder: str, per_tenant: int = 20, seed: int = 7) -> DataFrame:
+    members = read_table(spark, folder, "members")
+    scores, _ = score_accounts(members, seed=seed)
+    return review_queue(scores, members, per_tenant)
