@@ -69,7 +69,8 @@ def wide_report_tables(spark: SparkSession, tree: DataFrame) -> dict[str, DataFr
     widened types come from the rows given (collected as metadata); values are read from
     each entry's JSON map, and dotted keys from the key-value long form.
     """
-    fields = entry_fields(spark, tree).withColumn("key", F.lower("key"))
+    checkpoint_root(spark)
+    fields = entry_fields(spark, tree).withColumn("key", F.lower("key")).checkpoint(eager=True)
     schema: dict[str, list[tuple[str, str]]] = {}
     ordered = sorted(column_types(fields, ["report"]).collect(), key=lambda r: (r.report, r.first_seen.key_position, r.key))
     for r in ordered:
@@ -151,7 +152,7 @@ def evolve_history(
     replaces whole months. Only the first and last day reach the driver.
     """
     checkpoint_root(spark)
-    latest = latest_fetches(payloads, lists_only=False)
+    latest = latest_fetches(payloads, lists_only=False).checkpoint(eager=True)
     first, last = latest.agg(F.min("day"), F.max("day")).first()
     if first is None:
         return
