@@ -56,6 +56,32 @@ def store_by_month(
     )
 
 
+def route_default(spark: SparkSession, table: str, as_of: dt.date | str, horizon_months: int = 3) -> int:
+    """Move rows of the ``default`` partition whose month is now within the horizon.
+
+    Only ``default`` and the monthly partitions receiving rows are read and rewritten,
+    in one dynamic-overwrite job, so the move is atomic and the rest of the log is never
+    touched. When every default row moves, the emptied ``default`` partition is dropped
+    right after that job. Returns the number of monthly partitions that received rows.
+    """
+    from civitas.operators.tables import replace_partitions
+
+    log = spark.table(table)
+    pending = log.where(F.col(PARTITION_COLUMN) == DEFAULT_PARTITION)
+    ts_column = "ts"
+    relabelled = pending.withColumn(PARTITION_COLUMN, month_label(F.col(ts_column), as_of, horizon_months))
+    targets = [r[0] for r in relabelled.where(F.col(PARTITION_COLUMN) != DEFAULT_PARTITION)
+               .select(PARTITION_COLUMN).distinct().collect()]
+    if not targets:
+        return 0
+    emptied = not relabelled.where(F.col(PARTITION_COLUMN) == DEFAULT_PARTITION).limit(1).collect()
+    existing = log.where(F.col(PARTITION_COLUMN).isin(targets))
+    replace_partitions(spark, existing.unionByName(relabelled), table)
+    if emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN}='{DEFAULT_PARTITION}')")
+    return len(targets)
+
+
 def partition_sizes(spark: SparkSession, table: str) -> DataFrame:
     """``partition, rows`` per non-empty partition of a month-partitioned table."""
     return partition_rows(spark, table, PARTITION_COLUMN)

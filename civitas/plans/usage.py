@@ -146,13 +146,18 @@ def maintain_usage(
 ) -> DataFrame:
     """Daily maintenance: route the log by month, drop expired months, upsert yesterday.
 
-    Returns the daily usage rows of the target day (run date minus one) after the run.
+    The first run stores ``raw_calls`` by month; later runs only move the rows of the
+    ``default`` partition that the new horizon reaches, leaving the rest of the stored
+    log untouched. Returns the daily usage rows of the target day (run date minus one).
     """
     run = dt.date.fromisoformat(str(run_date)[:10])
     target = run - dt.timedelta(days=1)
     log_table = f"{database}.model_calls"
     usage_table = f"{database}.daily_usage"
-    partitions.store_by_month(spark, raw_calls, log_table, run, horizon_months=horizon_months)
+    if spark.catalog.tableExists(log_table):
+        partitions.route_default(spark, log_table, run, horizon_months)
+    else:
+        partitions.store_by_month(spark, raw_calls, log_table, run, horizon_months=horizon_months)
     partitions.apply_retention(spark, log_table, run, keep_months)
     labels = [target.strftime("%Y_%m"), partitions.DEFAULT_PARTITION]
     stored = spark.table(log_table).where(F.col(partitions.PARTITION_COLUMN).isin(labels))

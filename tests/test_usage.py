@@ -101,3 +101,29 @@ def test_approx_p95_rank_within_one_percent(spark, request, which):
         ranks = [i + 1 for i, v in enumerate(values) if v == r.approx_p95_latency_ms]
         tolerance = max(1, 0.01 * r.n)
         assert ranks and min(abs(k - target) for k in ranks) <= tolerance
+
+
+def test_later_runs_move_only_default_rows(spark):
+    import datetime as dt
+
+    from civitas.operators import partitions as PT
+
+    rows = [
+        (dt.datetime(2025, 1, 10), "h", "c", "p", "m", 1, 1, None, 5, None),
+        (dt.datetime(2025, 5, 2), "h", "c", "p", "m", 1, 1, None, 6, None),
+        (dt.datetime(2025, 9, 2), "h", "c", "p", "m", 1, 1, None, 7, None),
+    ]
+    calls = _calls(spark, rows)
+    database = fresh_database(spark, "route_test")
+    table = f"{database}.model_calls"
+    PT.store_by_month(spark, calls, table, "2025-01-31")
+    before = {r.partition: r.rows for r in PT.partition_sizes(spark, table).collect()}
+    assert before == {"2025_01": 1, "default": 2}
+    assert PT.route_default(spark, table, "2025-05-31") == 1
+    after = {r.partition: r.rows for r in PT.partition_sizes(spark, table).collect()}
+    assert after == {"2025_01": 1, "2025_05": 1, "default": 1}
+    assert PT.route_default(spark, table, "2025-05-31") == 0
+    assert spark.table(table).count() == 3
+    assert PT.route_default(spark, table, "2025-09-30") == 1
+    final = {r.partition: r.rows for r in PT.partition_sizes(spark, table).collect()}
+    assert final == {"2025_01": 1, "2025_05": 1, "2025_09": 1}
