@@ -42,16 +42,26 @@ def poll_slot(observed_at: Column) -> Column:
     return F.window(observed_at, f"{POLL_MINUTES} minutes").start
 
 
-def latest_poll(observations: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
+def latest_poll(observations: DataFrame, cutoff: dt.datetime | str, lookback: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Observations of the latest poll slot starting at or before ``cutoff`` that holds rows.
 
-    Only the slot start (one value) reaches the driver; the slot's rows are then read
-    with a time-range filter the Parquet scan can use.
+    The slot is searched in the ``lookback`` before the cut-off first (a time range the
+    Parquet scan prunes by row-group statistics), and in the whole history only when
+    that range is empty. Only the slot start (one value) reaches the driver; the slot's
+    rows are then read with a time-range filter too.
     """
-    slot = poll_slot(F.col("observed_at"))
-    start = observations.where(F.col("observed_at") < _ts(cutoff) + F.expr(f"INTERVAL {POLL_MINUTES} MINUTES")).select(
-        slot.alias("slot")
-    ).where(F.col("slot") <= _ts(cutoff)).agg(F.max("slot")).first()[0]
+    end_of_slot = _ts(cutoff) + F.expr(f"INTERVAL {POLL_MINUTES} MINUTES")
+
+    def latest_start(since: Column | None):
+        rows = observations.where(F.col("observed_at") < end_of_slot)
+        if since is not None:
+            rows = rows.where(F.col("observed_at") >= since)
+        slots = rows.select(poll_slot(F.col("observed_at")).alias("slot")).where(F.col("slot") <= _ts(cutoff))
+        return slots.agg(F.max("slot")).first()[0]
+
+    start = latest_start(_ts(cutoff) - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS"))
+    if start is None:
+        start = latest_start(None)
     if start is None:
         return observations.limit(0)
     end = start + dt.timedelta(minutes=POLL_MINUTES)

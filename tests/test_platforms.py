@@ -93,3 +93,13 @@ def test_sync_rerun_in_same_minute_appends_nothing(spark, sf001):
     assert first > 0 and history == first
     assert P.sync_poll(spark, observations, database, P.T_NEW).count() == 0
     assert spark.table(f"{database}.platform_history").count() == history
+
+
+def test_latest_poll_falls_back_beyond_the_lookback(spark):
+    import datetime as dt
+
+    rows = [(("a", "x"), ("x.test", "app:1"), ("v1", []))]
+    obs = spark.createDataFrame([(dt.datetime(2025, 11, 1, 8, 3), "v1", "Decidim", *r) for r in rows], OBS)
+    picked = P.latest_poll(obs, "2025-11-20 00:00:00").collect()
+    assert len(picked) == 1 and picked[0].observed_at == dt.datetime(2025, 11, 1, 8, 3)
+    assert P.latest_poll(obs, "2025-10-01 00:00:00").count() == 0
