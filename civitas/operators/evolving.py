@@ -67,21 +67,27 @@ def append_evolving(
     if added:
         columns = ", ".join(f"{quoted(c)} {incoming[c]}" for c in added)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
-    if widened:
-        checkpoint_root(spark)
-        current = spark.table(table)
-        rewritten = current.select(
-            *[F.col(quoted(c)).cast(widened[c]).alias(c) if c in widened else F.col(quoted(c)) for c in current.columns]
-        ).checkpoint(eager=True)
-        rewritten.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(table)
-    target = _types(spark.table(table))
+    current = spark.table(table)
+    target = {c: widened.get(c, t) for c, t in _types(current).items()}
     aligned = batch.select(
         *[
             (F.col(quoted(c)).cast(t) if c in incoming else F.lit(None).cast(t)).alias(c)
             for c, t in target.items()
         ]
     )
+    if not widened:
+        if replace:
+            replace_partitions(spark, aligned, table)
+        else:
+            aligned.write.insertInto(table)
+        return
+    # A widened type rewrites the stored rows: the new table is the stored rows cast up
+    # (without the partitions the batch replaces) plus the batch, materialised in the
+    # checkpoint folder first because a whole-table overwrite deletes before it writes.
+    checkpoint_root(spark)
+    old_rows = current.select(*[F.col(quoted(c)).cast(t).alias(c) for c, t in target.items()])
     if replace:
-        replace_partitions(spark, aligned, table)
-    else:
-        aligned.write.insertInto(table)
+        touched = aligned.select(*partition_by).distinct()
+        old_rows = old_rows.join(touched, partition_by, "left_anti")
+    rewritten = old_rows.unionByName(aligned).checkpoint(eager=True)
+    rewritten.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(table)
