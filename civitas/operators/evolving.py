@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.operators.tables import replace_partitions, write_table
+from civitas.operators.tables import rebalanced, replace_partitions, write_table
 from civitas.session import checkpoint_root
 
 _RANK = {"bigint": 0, "double": 1, "string": 2}
@@ -89,5 +89,5 @@ def append_evolving(
     if replace:
         touched = aligned.select(*partition_by).distinct()
         old_rows = old_rows.join(touched, partition_by, "left_anti")
-    rewritten = old_rows.unionByName(aligned).checkpoint(eager=True)
+    rewritten = rebalanced(old_rows.unionByName(aligned).checkpoint(eager=True), partition_by)
     rewritten.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(table)
