@@ -15,6 +15,8 @@ filters. Steps:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +127,7 @@ def pivot_answers(
 
 
 def refresh_filter_tables(
-    spark: SparkSession, form_answers: DataFrame, listed: dict[str, list[int]], database: str
+    spark: SparkSession, form_answers: DataFrame, listed: dict[str, list[int]], database: str, parallelism: int = 4
 ) -> DataFrame:
     """Replace ``questionnaire_<id>_filters`` for every listed questionnaire.
 
@@ -137,14 +139,19 @@ def refresh_filter_tables(
     checkpoint_root(spark)
     cells = filter_cells(concat_answers(selected)).checkpoint(eager=True)
     labels = all_column_labels(cells)
-    report = []
-    for client, ids in listed.items():
-        for questionnaire_id in ids:
-            table = f"{database}.{_slug(client)}_questionnaire_{int(questionnaire_id)}_filters"
-            wide = pivot_answers(cells, client, questionnaire_id, labels.get((client, int(questionnaire_id)), []))
-            write_table(wide, table, mode="replace")
-            stored = spark.table(table)
-            report.append((client, int(questionnaire_id), table, stored.count(), len(stored.columns)))
+
+    def refresh(item: tuple[str, int]) -> tuple[str, int, str, int, int]:
+        client, questionnaire_id = item
+        table = f"{database}.{_slug(client)}_questionnaire_{int(questionnaire_id)}_filters"
+        wide = pivot_answers(cells, client, questionnaire_id, labels.get((client, int(questionnaire_id)), []))
+        write_table(wide, table, mode="replace")
+        stored = spark.table(table)
+        return client, int(questionnaire_id), table, stored.count(), len(stored.columns)
+
+    # Each questionnaire's table is its own small job; a few run at once.
+    items = [(client, int(q)) for client, ids in listed.items() for q in ids]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        report = list(pool.map(refresh, items))
     return spark.createDataFrame(
         report, "client string, decidim_questionnaire_id bigint, table_name string, rows bigint, columns int"
     )
