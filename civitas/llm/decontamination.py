@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.text import alphanumeric_words, count_alphanumeric_words, row_key
+from civitas.llm.storage import stored
+from civitas.llm.text import alphanumeric_words, row_key
 
 WINDOW = 13
 GRAM = 5
@@ -31,54 +32,69 @@ def _hashed_runs(words: str, length: int) -> str:
     )
 
 
-def _by_place(rows: DataFrame, kept: str) -> DataFrame:
-    """One row for each kept hash: the key, ``gram`` and ``place`` (words from 1).
+def _kept(words: str, length: int) -> str:
+    """SQL for the hashes that stand for a text, none where it has too few words.
 
-    An outer explode, since a plain one would have the optimizer filter texts by the size of
-    the array first, which works every hash out again for each of its neighbours.
+    For ``WINDOW`` the smallest of every 9 neighbouring hashes of 5 words, else the hashes of
+    all runs of ``length`` words.
     """
-    placed = rows.select("key", F.explode_outer(kept).alias("kept"))
-    return placed.where("kept is not null").select("key", F.shiftright("kept", PLACE_BITS).alias("gram"), F.expr(f"cast(kept & {(1 << PLACE_BITS) - 1} as int)").alias("place"))
+    if length < WINDOW:
+        return f"if(size({words}) >= {length}, {_hashed_runs(words, length)}, array())"
+    least = ", ".join(f"grams[i + {j}]" for j in range(NEIGHBOURS))
+    return f"if(size(grams) > 0, array_distinct(transform(sequence(0, size(grams) - {NEIGHBOURS}), i -> least({least}))), array())"
 
 
-def fingerprints(rows: DataFrame) -> DataFrame:
-    """The smallest of every 9 neighbouring hashes of ``words``, for texts of 13 words or more."""
-    hashed = rows.select("key", F.expr(f"if(size(words) >= {WINDOW}, {_hashed_runs('words', GRAM)}, null)").alias("grams"))
-    smallest = F.expr(f"transform(sequence(1, size(grams) - {NEIGHBOURS - 1}), i -> array_min(slice(grams, i, {NEIGHBOURS})))")
-    return _by_place(hashed.select("key", F.array_distinct(smallest).alias("kept")), "kept")
+def fingerprints(rows: DataFrame, lengths: list[int]) -> DataFrame:
+    """``key``, ``n_words`` and, for every window length, the kept hashes of ``words``."""
+    grams = F.expr(f"if(size(words) >= {WINDOW}, {_hashed_runs('words', GRAM)}, array())").alias("grams")
+    return rows.select("key", "words", grams).select(
+        "key", F.size("words").cast("long").alias("n_words"), *[F.expr(_kept("words", n)).cast("array<bigint>").alias(f"kept_{n}") for n in lengths]
+    )
+
+
+def _by_place(rows: DataFrame, length: int) -> DataFrame:
+    """One row for each kept hash: ``key``, ``gram`` and ``place`` (words from 1)."""
+    placed = rows.select("key", F.explode(f"kept_{length}").alias("kept"))
+    return placed.select("key", F.shiftright("kept", PLACE_BITS).alias("gram"), F.expr(f"cast(kept & {(1 << PLACE_BITS) - 1} as int)").alias("place"))
 
 
-def whole_runs(rows: DataFrame, length: int) -> DataFrame:
-    """The hashes of all runs of ``length`` words."""
-    return _by_place(rows.select("key", F.expr(f"if(size(words) >= {length}, {_hashed_runs('words', length)}, null)").alias("kept")), "kept")
+def _document_key() -> Column:
+    """The document's id with a digest of its text, since ids may repeat."""
+    return F.struct("doc_id", row_key(F.col("text")).alias("digest"))
 
 
 def _windows(place: Column, length: Column) -> Column:
     return F.struct(place.cast("int").alias("start"), length.cast("int").alias("length"))
 
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places in ``documents`` (``key``, ``text``) where windows of ``benchmark`` items stand.
 
-    Returns one row a document with hits: ``key``, ``n_hit`` (words inside any occurrence)
+    Returns two tables. The first has ``key`` and ``n_words`` of every document. The second
+    has a row for each document with hits: ``key``, ``n_hit`` (words inside any occurrence)
     and ``item_ids`` (sorted as strings). Documents with the same key must be equal.
+
+    The fingerprints of both sides are stored first, so texts are hashed once only.
     """
-    documents = documents.select("key", alphanumeric_words(F.col("text")).alias("words"))
     items = benchmark.select(F.col("item_id").cast("string").alias("key"), alphanumeric_words(F.col("text")).alias("words")).where("size(words) > 0")
-    short = [r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect()]
-
-    around = F.explode(F.sequence(F.greatest(F.lit(1), F.col("place") - (NEIGHBOURS - 1)), F.col("place")))
-    known = fingerprints(items).select("gram").distinct()
-    found = fingerprints(documents).join(known, "gram", "left_semi").select("key", around.alias("start")).select("key", _windows(F.col("start"), F.lit(WINDOW)).alias("window"))
-    for length in short:
-        known = whole_runs(items.where(F.size("words") == length), length).select("gram").distinct()
-        matched = whole_runs(documents, length).join(known, "gram", "left_semi")
-        found = found.unionByName(matched.select("key", _windows(F.col("place"), F.lit(length)).alias("window")))
+    lengths = [WINDOW, *(r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect())]
+    marked = stored(fingerprints(documents.select("key", alphanumeric_words(F.col("text")).alias("words")), lengths), "document_fingerprints")
+    item_marks = stored(fingerprints(items, lengths), "benchmark_fingerprints")
+
+    found = None
+    for length in lengths:
+        of_length = item_marks.where(F.col("n_words") >= WINDOW if length == WINDOW else F.col("n_words") == length)
+        matched = _by_place(marked, length).join(_by_place(of_length, length).select("gram").distinct(), "gram", "left_semi")
+        first = F.greatest(F.lit(1), F.col("place") - (NEIGHBOURS - 1)) if length == WINDOW else F.col("place")
+        windows = matched.select("key", F.explode(F.sequence(first, F.col("place"))).alias("start"))
+        windows = windows.select("key", _windows(F.col("start"), F.lit(length)).alias("window"))
+        found = windows if found is None else found.unionByName(windows)
 
     to_compare = found.groupBy("key").agg(F.collect_set("window").alias("windows"))
     compared = (
-        documents.join(to_compare, "key")
-        .select("key", "words", F.explode("windows").alias("window"))
+        documents.select("key", "text")
+        .join(to_compare, "key")
+        .select("key", alphanumeric_words(F.col("text")).alias("words"), F.explode("windows").alias("window"))
         .where("window.start + window.length - 1 <= size(words)")
         .select("key", "window", F.expr("slice(words, window.start, window.length)").alias("run"))
     )
@@ -88,11 +104,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).distinct()
     hits = compared.withColumn("hash", F.xxhash64("run")).join(item_runs.withColumn("hash", F.xxhash64("run")), ["hash", "run"])
     hit_words = F.expr("size(array_distinct(flatten(transform(windows, w -> sequence(w.start, w.start + w.length - 1)))))")
-    return (
+    hit = (
         hits.groupBy("key")
         .agg(F.collect_set("window").alias("windows"), F.collect_set("item_id").alias("items"))
         .select("key", hit_words.cast("long").alias("n_hit"), F.array_sort("items").alias("item_ids"))
     )
+    return marked.select("key", "n_words"), hit
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -102,10 +119,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and ``contaminated``, which is true if hit words make up a twentieth or more. Null and
     wordless texts have no words and no hits. An empty benchmark hits nothing.
     """
-    keyed = documents.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("key"))
-    counted = keyed.select("doc_id", "key", count_alphanumeric_words(F.col("text")).alias("n_words"))
-    found = counted.join(benchmark_hits(keyed, benchmark), "key", "left").select(
-        "doc_id",
+    keyed = documents.select("doc_id", "text", _document_key().alias("key"))
+    counted, hits = benchmark_hits(keyed.select("key", "text"), benchmark)
+    found = counted.join(hits, "key", "left").select(
+        F.col("key.doc_id"),
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -124,8 +141,6 @@ def run_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that benchmark items don't contaminate, with their columns as they came."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    key = row_key(F.col("doc_id"), F.col("text"))
-    found = benchmark_hits(docs.select("text", key.alias("key")), benchmark)
-    worst = docs.select(key.alias("key"), count_alphanumeric_words(F.col("text")).alias("n")).join(found, "key").where("20 * n_hit >= n")
-    keyed = docs.withColumn("_contamination_key", key)
-    return keyed.join(worst.select(F.col("key").alias("_contamination_key")).distinct(), "_contamination_key", "left_anti").select(*[keyed[f"`{c}`"] for c in docs.columns])
+    counted, hits = benchmark_hits(docs.select(_document_key().alias("key"), "text"), benchmark)
+    worst = counted.join(hits, "key").where("20 * n_hit >= n_words").select(F.col("key").alias("contaminated_key")).distinct()
+    return docs.join(worst, _document_key().eqNullSafe(F.col("contaminated_key")), "left_anti")

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-NOT_IN_MIXED_CASE_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -28,11 +27,6 @@ def alphanumeric_words(text: Column) -> Column:
     return words_between(lower_ascii(text), NOT_IN_WORDS)
 
 
-def count_alphanumeric_words(text: Column) -> Column:
-    """The number of ``alphanumeric_words``, without building them."""
-    return F.coalesce(F.regexp_count(text, F.lit(NOT_IN_MIXED_CASE_WORDS.replace("[", "[^", 1))), F.lit(0)).cast("long")
-
-
 def row_key(*columns: Column) -> Column:
     """96 bits that tell rows with different values apart; equal rows share a key."""
     return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*reversed(columns)).alias("b"))

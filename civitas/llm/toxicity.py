@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.samples import fold, sample_per_label
+from civitas.llm.storage import stored
 
 ORDER = 8
 DISCOUNT = 0.75
@@ -193,7 +194,7 @@ def fit_toxicity(labelled: DataFrame, texts_per_label: int = 2500) -> ToxicityMo
     """
     rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and text is not null")
     chosen = sample_per_label(rows, "doc_id", "toxic", texts_per_label).withColumn("for_curve", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0)
-    chosen = chosen.checkpoint()
+    chosen = stored(chosen, "toxicity_samples")
     counts = count_spellings(chosen.where(~F.col("for_curve"))).toPandas()
     if not (len(counts) and counts["toxic_count"].any() and counts["ordinary_count"].any()):
         return ToxicityModel()
