@@ -8,7 +8,7 @@ unreliable histograms and are not judged by it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.llm.storage import stored
@@ -18,8 +18,8 @@ WINDOW = 5
 COMMON_WORDS = 12
 LONGEST_COMMON_WORD = 6
 LEAST_WORDS = 50
-FURTHEST_CHARACTERS = 0.35
-FURTHEST_WORDS = 0.75
+FURTHEST_CHARACTERS = 0.27
+FURTHEST_WORDS = 0.45
 PLACE_BITS = 24
 
 
@@ -27,7 +27,8 @@ def common_words(documents: DataFrame) -> dict[str, list[str]]:
     """The most common short words of each language, over all texts; ``""`` for no language."""
     words = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words_between(F.col("text"), WHITE_SPACE)).alias("word"))
     counts = words.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.groupBy("lang").agg(F.expr(f"max_by(word, struct(n, word), {COMMON_WORDS})").alias("words"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
     return {r["lang"]: r["words"] for r in top.collect()}
 
 
