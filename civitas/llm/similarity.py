@@ -181,9 +181,32 @@ def near_pairs(postings: DataFrame) -> DataFrame:
     return ordered.mapInPandas(pair_up, "x long, y long, counts boolean, asked int, crowded long")
 
 
+def maybe_among(ids: DataFrame, column: str, slots: int = 1 << 23):
+    """A condition that holds for all ``ids`` and for few others, from a bitmap of fixed size.
+
+    Ids are hashed to ``slots`` bits (1 MB in all), whatever their number. Filtering by it
+    before a join keeps most rows that have no partner from being shuffled.
+    """
+    part = 1 << 15
+    slot = F.pmod(F.xxhash64(column), F.lit(slots))
+    parts = ids.select(slot.alias("slot")).groupBy(F.expr(f"slot div {part}").alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % part).alias("bits"))
+    bits = np.zeros((slots // part, part // 8), np.uint8)
+    for row in parts.collect():
+        bits[row["part"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return is_set(slot)
+
+
 def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``x``, ``y`` whose whole shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
+    nodes = stored(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), "candidates")
+    documents = documents.where(maybe_among(nodes, "doc_id"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
