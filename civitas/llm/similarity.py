@@ -282,11 +282,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = prefixes.where("n > 0").join(same, ["digest"]).where("doc_id = node").dropDuplicates(["digest"])
     postings = nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))
     met = stored(near_pairs(postings), "near_pairs")
-    links = stored(linked(documents, _enough(met)), "near_links")
+    compared = stored(_enough(met), "compared_pairs")
+    links = stored(linked(documents, compared), "near_links")
     repeated_ids = prefixes.where("n > 0").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
     groups = components(links)
     rest = remaining_pairs(postings, met, groups).unionByName(met.where("counts").select("x", "y", "counts", "asked"))
-    rest = stored(_enough(rest).join(links, ["x", "y"], "left_anti"), "remaining_pairs")
+    rest = stored(_enough(rest).join(compared, ["x", "y"], "left_anti"), "remaining_pairs")
     if not rest.isEmpty():
         links = links.unionByName(linked(documents, rest))
     groups = components(links.unionByName(repeated_ids))
