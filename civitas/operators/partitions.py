@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators.tables import partition_rows
+from civitas.session import checkpoint_root
 
 DEFAULT_PARTITION = "default"
 PARTITION_COLUMN = "partition"
@@ -56,6 +57,17 @@ def store_by_month(
     )
 
 
+def append_by_month(spark: SparkSession, rows: DataFrame, table: str, as_of: dt.date | str, horizon_months: int = 3) -> None:
+    """Append rows to their monthly partitions of ``table``.
+
+    The rows are checkpointed first, since they may have been worked out from the table.
+    """
+    checkpoint_root(spark)
+    labelled = rows.withColumn(PARTITION_COLUMN, month_label(F.col("ts"), as_of, horizon_months))
+    settled = labelled.select(*spark.table(table).columns).checkpoint(eager=True)
+    settled.hint("rebalance", PARTITION_COLUMN).write.mode("append").insertInto(table)
+
+
 def route_default(spark: SparkSession, table: str, as_of: dt.date | str, horizon_months: int = 3) -> int:
     """Move rows of the ``default`` partition whose month is now within the horizon.
 

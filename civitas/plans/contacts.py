@@ -99,14 +99,20 @@ def prospect_messages(prospects: DataFrame) -> DataFrame:
 
 
 def sync_prospects(spark: SparkSession, exports: DataFrame, database: str, day: dt.date | str) -> DataFrame:
-    """Upsert export ``day`` into the prospects sheet and queue messages for new prospects."""
+    """Upsert export ``day`` into the prospects sheet and queue messages for new prospects.
+
+    A prospect is new once, so a message that is already queued is not queued again.
+    """
     sheet = f"{database}.prospects"
     outbox = f"{database}.prospect_outbox"
     batch = format_users(exports.where(F.col("export_day") == _day(day))).select(*PROSPECT_KEYS, *PROSPECT_VALUES)
     checkpoint_root(spark)
     fresh = new_prospects(exports, day).checkpoint(eager=True)
     upsert_table(spark, sheet, batch, PROSPECT_KEYS, PROSPECT_VALUES, tie_break=PROSPECT_VALUES)
-    write_table(prospect_messages(fresh), outbox, mode="append")
+    messages = prospect_messages(fresh)
+    if spark.catalog.tableExists(outbox):
+        messages = messages.join(spark.table(outbox), "message", "left_anti").checkpoint(eager=True)
+    write_table(messages, outbox, mode="append")
     return fresh
 
 

@@ -87,12 +87,12 @@ def load_document(
     explode: dict[str, list[str]] | None = None,
     strict: bool = True,
 ) -> DataFrame:
-    """Check, then write, the document's tables and bridges.
+    """Write the document's tables and bridges and check their keys.
 
     Returns ``table_name, kind, rows, loaded``: one row per table and bridge, and one row
     per failed check (kind ``primary_key`` or ``foreign_key``, rows = violating rows).
-    When any check fails nothing is written; with ``strict`` that raises
-    ``ConstraintViolation`` instead.
+    Violations are reported beside the loaded tables. With ``strict`` they raise
+    ``ConstraintViolation`` before anything is written.
     """
     decoded, bridges, relations = document_tables(records, column_types, tables, explode)
     pk, fk = document_violations(decoded, bridges, relations)
@@ -100,13 +100,9 @@ def load_document(
         (f"{r.table}.id", "primary_key", r.rows) for r in pk.groupBy("table").agg(F.sum("rows").alias("rows")).collect()
     ] + [(r.relation, "foreign_key", r.rows) for r in fk.groupBy("relation").agg(F.sum("rows").alias("rows")).collect()]
     schema = "table_name string, kind string, rows bigint, loaded boolean"
-    if failed:
-        if strict:
-            raise ConstraintViolation(f"key checks failed: {failed}")
-        planned = [(f"{prefix}_{slug(t)}", "table", None, False) for t in decoded]
-        planned += [(f"{prefix}_{slug(t)}_exploded_by_{slug(c)}", "bridge", None, False) for t, c in bridges]
-        return spark.createDataFrame(planned + [(n, k, int(r), False) for n, k, r in sorted(failed)], schema)
-    manifest = []
+    if failed and strict:
+        raise ConstraintViolation(f"key checks failed: {failed}")
+    manifest = [(name, kind, int(rows), False) for name, kind, rows in sorted(failed)]
     for table, df in decoded.items():
         name = f"{prefix}_{slug(table)}"
         write_table(df, f"{database}.{name}", mode="replace")

@@ -176,8 +176,13 @@ def sync_poll(
     if spark.catalog.tableExists(history_table):
         appended = history.join(spark.table(history_table), HISTORY_KEYS, "left_anti")
     appended = appended.select(*HISTORY_COLUMNS).checkpoint(eager=True)
-    upsert_table(spark, history_table, history, HISTORY_KEYS)
-    write_table(change_messages(changes), outbox_table, mode="append")
+    # Messages go first and carry the poll's time: a rerun after a stop finds them queued.
+    messages = change_messages(changes).withColumn("Polled_At", F.date_trunc("minute", _ts(polled_at)))
+    if spark.catalog.tableExists(outbox_table):
+        queued = spark.table(outbox_table).select("Namespace", "Name", "Polled_At")
+        messages = messages.join(queued, ["Namespace", "Name", "Polled_At"], "left_anti").checkpoint(eager=True)
+    write_table(messages, outbox_table, mode="append")
+    write_table(appended, history_table, mode="append")
     upsert_table(spark, snapshot_table, poll, SNAPSHOT_KEYS)
     return appended
 

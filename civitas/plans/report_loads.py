@@ -51,14 +51,23 @@ def load_status(fetches: DataFrame) -> DataFrame:
 
 
 def campaign_columns(wide: DataFrame) -> DataFrame:
-    """Rename vendor campaign columns and split the combined source-medium, when present."""
+    """Rename vendor campaign columns and split the combined source-medium where it has a value.
+
+    Rows without it keep their own source and medium. The four campaign columns are always
+    there, whatever the batch holds.
+    """
     lowered = {old.lower(): new for old, new in CAMPAIGN_COLUMNS.items()}
     out = wide.select(*[F.col(quoted(c)).alias(lowered.get(c, c)) for c in wide.columns])
     combined = CAMPAIGN_SOURCE_MEDIUM.lower()
     if combined in out.columns:
         parts = F.split(F.col(quoted(combined)), SOURCE_MEDIUM_SEPARATOR)
-        out = out.withColumn("campaign_source", F.get(parts, 0)).withColumn("campaign_medium", F.get(parts, 1))
+        for place, name in enumerate(("campaign_source", "campaign_medium")):
+            own = F.col(name) if name in out.columns else F.lit(None).cast("string")
+            out = out.withColumn(name, F.when(F.col(quoted(combined)).isNotNull(), F.get(parts, place)).otherwise(own))
         out = out.drop(combined)
+    for name in CAMPAIGN_COLUMNS.values():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast("string"))
     return out
 
 
@@ -148,8 +157,8 @@ def evolve_history(
 
     Each range is a separate load with its own observed columns and types, so columns
     that appear later are added (older rows read null) and a type that widens later
-    rewrites the older files. History tables are partitioned by month, so a range load
-    replaces whole months. Only the first and last day reach the driver.
+    rewrites the older files. History tables are partitioned by month and a load replaces
+    whole months, so ranges begin at month starts. Only the first and last day reach the driver.
     """
     checkpoint_root(spark)
     latest = latest_fetches(payloads, lists_only=False).checkpoint(eager=True)
@@ -157,7 +166,8 @@ def evolve_history(
     if first is None:
         return
     span = (last - first).days + 1
-    bounds = [first + dt.timedelta(days=span * i // batches) for i in range(batches)] + [last + dt.timedelta(days=1)]
+    starts = {first, *((first + dt.timedelta(days=span * i // batches)).replace(day=1) for i in range(1, batches))}
+    bounds = sorted(start for start in starts if start >= first) + [last + dt.timedelta(days=1)]
     for start, end in zip(bounds, bounds[1:]):
         part = latest.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
         tree = flatten_tree(spark, part).checkpoint(eager=True)

@@ -136,6 +136,23 @@ def upsert_daily_usage(spark: SparkSession, table: str, rows: DataFrame) -> None
     upsert_table(spark, table, batch, USAGE_KEYS, partition_by=["month"], assume_unique=True)
 
 
+def unstored_calls(raw_calls: DataFrame, stored: DataFrame, since: dt.date) -> DataFrame:
+    """Calls from ``since`` on that the stored log lacks, repeated rows counted.
+
+    Only days whose row counts differ are compared row by row; the counts read no other
+    column than the timestamp. Calls without a timestamp are compared as a day of their own.
+    """
+    recent = F.col("ts").isNull() | (F.col("ts") >= F.lit(since).cast("timestamp"))
+    columns = raw_calls.columns
+    raw, kept = (log.select(*columns).where(recent).withColumn("_day", F.to_date("ts")) for log in (raw_calls, stored))
+    new, old = (log.groupBy("_day").agg(F.count(F.lit(1)).alias(name)) for log, name in ((raw, "new"), (kept, "old")))
+    old = old.withColumnRenamed("_day", "_stored_day")
+    grown = new.join(old, F.col("_day").eqNullSafe(F.col("_stored_day")), "left").where(F.col("new") > F.coalesce("old", F.lit(0)))
+    days = grown.select(F.col("_day").alias("_grown_day"))
+    raw, kept = (log.join(days, F.col("_day").eqNullSafe(F.col("_grown_day")), "left_semi").drop("_day") for log in (raw, kept))
+    return raw.exceptAll(kept)
+
+
 def maintain_usage(
     spark: SparkSession,
     raw_calls: DataFrame,
@@ -146,15 +163,18 @@ def maintain_usage(
 ) -> DataFrame:
     """Daily maintenance: route the log by month, drop expired months, upsert yesterday.
 
-    The first run stores ``raw_calls`` by month; later runs only move the rows of the
-    ``default`` partition that the new horizon reaches, leaving the rest of the stored
-    log untouched. Returns the daily usage rows of the target day (run date minus one).
+    ``raw_calls`` is the log as it stands. The first run stores it by month; later runs
+    append the new and late calls that the stored log lacks and move the rows of the
+    ``default`` partition that the new horizon reaches. Returns the daily usage rows of the target day (run date minus one).
     """
     run = dt.date.fromisoformat(str(run_date)[:10])
     target = run - dt.timedelta(days=1)
     log_table = f"{database}.model_calls"
     usage_table = f"{database}.daily_usage"
     if spark.catalog.tableExists(log_table):
+        first_kept = run.year * 12 + run.month - 1 - keep_months
+        since = dt.date(first_kept // 12, first_kept % 12 + 1, 1)
+        partitions.append_by_month(spark, unstored_calls(raw_calls, spark.table(log_table), since), log_table, run, horizon_months)
         partitions.route_default(spark, log_table, run, horizon_months)
     else:
         partitions.store_by_month(spark, raw_calls, log_table, run, horizon_months=horizon_months)

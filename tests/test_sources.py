@@ -109,7 +109,8 @@ def test_typed_records_decode_and_load(spark, scratch_dir):
         explode={"Trajets": ["transport"]}, strict=False,
     ).collect()}
     assert report["Trajets.mode"].kind == "foreign_key" and report["Trajets_exploded_by_transport.target_transport"].rows == 1
-    assert not any(r.loaded for r in report.values())
+    assert report["mobilite_trajets"].loaded and report["mobilite_trajets"].rows == 3
+    assert not report["Trajets.mode"].loaded
     assert slug("Suivi CA / 2024 ") == "suivi_ca_2024" and slug("Éco-citoyenneté") == "éco_citoyenneté" and slug("!!") == "table"
 
 

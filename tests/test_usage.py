@@ -127,3 +127,21 @@ def test_later_runs_move_only_default_rows(spark):
     assert PT.route_default(spark, table, "2025-09-30") == 1
     final = {r.partition: r.rows for r in PT.partition_sizes(spark, table).collect()}
     assert final == {"2025_01": 1, "2025_05": 1, "2025_09": 1}
+
+
+def test_second_day_takes_in_new_and_late_calls(spark):
+    import datetime as dt
+
+    def call(day, hour, host):
+        return (dt.datetime(2025, 3, day, hour), host, "chat", "p", "m", 1, 1, None, 5, None)
+
+    database = fresh_database(spark, "two_days")
+    first = [call(29, 8, "a"), call(29, 9, "a"), call(30, 10, "a"), call(30, 10, "a")]
+    later = [call(29, 23, "late"), call(30, 10, "a"), call(31, 7, "b")]
+    for run_date, rows in (("2025-03-31", first), ("2025-04-01", first + later)):
+        log = _calls(spark, rows)
+        day = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+        got = U.maintain_usage(spark, log, database, run_date)
+        assert sorted(map(str, got.collect())) == sorted(map(str, U.daily_usage(log, day).select(*U.USAGE_COLUMNS).collect()))
+        assert got.count() == 1
+    assert spark.table(f"{database}.model_calls").count() == len(first + later)
