@@ -164,6 +164,14 @@ def run_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return invoice_lines(pending, lines)
 
 
+def run_journal_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal rows of all pending invoices; column names take ``_`` where the file has a space."""
+    use_utc(spark)
+    _, pending, lines = _inputs(spark, folder)
+    entries = journal_entries(pending, lines)
+    return entries.toDF(*[name.replace(" ", "_") for name in entries.columns])
+
+
 def run_journal_rejects(spark: SparkSession, folder: str) -> DataFrame:
     _, pending, lines = _inputs(spark, folder)
     return journal_rejects(pending, lines)

@@ -62,6 +62,25 @@ def components(components_df: DataFrame) -> DataFrame:
     )
 
 
+def with_space_title(rows: DataFrame, components_df: DataFrame) -> DataFrame:
+    """Rows of a component with the title of its participatory space, null if it is unknown."""
+    titles = components_df.select("client", F.col("id").alias("decidim_component_id"), "ps_title")
+    return rows.join(titles.dropDuplicates(["client", "decidim_component_id"]), ["client", "decidim_component_id"], "left")
+
+
+def budget_projects(projects: DataFrame, components_df: DataFrame) -> DataFrame:
+    """Projects put to the vote, with their budget and their space's title."""
+    return with_space_title(projects, components_df).select(
+        "client", "ps_title", "id", "title", "project_amount", "is_selected", "budget_id",
+        F.trim("budget_title").alias("budget_title"), "categories", "project_url",
+    )
+
+
+def budgets(budget_rows: DataFrame, components_df: DataFrame) -> DataFrame:
+    """Budgets with their total amount and their space's title."""
+    return with_space_title(budget_rows, components_df).select("client", "ps_title", "id", F.trim("title").alias("title"), "total_budget")
+
+
 def initiatives(spaces: DataFrame) -> DataFrame:
     """Citizen initiatives with their state."""
     return spaces.where(F.col("space_kind") == "initiative").select("client", "id", "created_at", "parsed_state")
@@ -301,6 +320,14 @@ def run_components(spark: SparkSession, folder: str) -> DataFrame:
     return components(read_table(spark, folder, "components"))
 
 
+def run_budget_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return budget_projects(read_table(spark, folder, "budgets_projects"), read_table(spark, folder, "components"))
+
+
+def run_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    return budgets(read_table(spark, folder, "budgets"), read_table(spark, folder, "components"))
+
+
 def run_initiatives(spark: SparkSession, folder: str) -> DataFrame:
     return initiatives(read_table(spark, folder, "spaces"))
 
