@@ -33,6 +33,7 @@ DISCOUNT = 0.75
 BACKOFF_WEIGHT = 5.0
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_WORD = 64
+LEAST_COUNT = 2
 CACHED_WORDS = 300_000
 FEATURES = 2
 
@@ -89,6 +90,7 @@ def count_spellings(samples: DataFrame) -> DataFrame:
 
     ``samples`` has ``text`` and ``toxic`` (0 or 1). Returns ``gram``, ``toxic_count`` and
     ``ordinary_count``. Words are counted first, so that each is spelled once per class.
+    N-grams met only once say next to nothing and are left out, which keeps the model small.
     """
     words = (
         samples.select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
@@ -106,7 +108,7 @@ def count_spellings(samples: DataFrame) -> DataFrame:
     return grams.groupBy("gram").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic_count"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("ordinary_count"),
-    )
+    ).where(F.col("toxic_count") + F.col("ordinary_count") >= LEAST_COUNT)
 
 
 def _shared_backoff(grams: list[str]) -> Callable[[str], float]:
@@ -184,7 +186,7 @@ def fit_curve(features: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple
     return tuple(float(b) for b in beta)
 
 
-def fit_toxicity(labelled: DataFrame, texts_per_label: int = 2500) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, texts_per_label: int = 2000) -> ToxicityModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``toxic``).
 
     At most about ``texts_per_label`` texts of each class are used, which bounds the model:
