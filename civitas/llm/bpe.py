@@ -26,9 +26,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 KEPT_LENGTH = 8
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 200
 
 
 def byte_letters() -> list[str]:
@@ -164,15 +164,15 @@ def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json")
 
 
 def encoded(spark: SparkSession, definition: str, digests_only: bool = False):
-    """A column function from texts to their ids and decoded text.
+    """A column function from texts to their ids.
 
-    Returns a struct of ``n_tokens`` and either ``ids`` (array of int) and ``decoded``, or
-    with ``digests_only`` the SHA-256 of both: ``ids_sha256`` over the ids as little-endian
-    unsigned 32-bit integers, ``decoded_sha256`` over the text in UTF-8.
+    Returns a struct of ``n_tokens`` and either ``ids`` (array of int), or
+    with ``digests_only`` two SHA-256 digests: ``ids_sha256`` over the ids as little-endian
+    unsigned 32-bit integers, ``decoded_sha256`` over the decoded text in UTF-8.
     """
     shared = spark.sparkContext.broadcast(definition)
     encoders: list[PieceEncoder] = []
-    kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests_only else "n_tokens long, ids array<int>, decoded string"
+    kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests_only else "n_tokens long, ids array<int>"
 
     @F.pandas_udf(kind)
     def encode(texts: pd.Series) -> pd.DataFrame:
@@ -184,7 +184,7 @@ def encoded(spark: SparkSession, definition: str, digests_only: bool = False):
                 if digests_only:
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
                 else:
-                    rows.append((len(ids) // 4, np.frombuffer(ids, "<u4").astype(np.int32), str(decoded, "utf-8")))
+                    rows.append((len(ids) // 4, np.frombuffer(ids, "<u4").astype(np.int32)))
         return pd.DataFrame(rows, columns=[field.split()[0] for field in kind.split(", ")])
 
     return encode
