@@ -16,6 +16,7 @@ filters. Steps:
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,11 +189,19 @@ def run_questionnaire_filter_cells(
     return cells.select("client", "decidim_questionnaire_id", "session_token", "label", "value")
 
 
-def run_pivot_answers(
-    spark: SparkSession, folder: str, client: str = "valbrune", questionnaire_id: int = 100
-) -> DataFrame:
-    cells = filter_cells(concat_answers(_selected(spark, folder, {client: [questionnaire_id]})))
-    return pivot_answers(cells, client, questionnaire_id)
+def run_pivot_answers(spark: SparkSession, folder: str, listed: dict[str, list[int]] | None = None) -> DataFrame:
+    """Replace the filter table of every listed questionnaire and return their rows together.
+
+    Each row has its tenant and questionnaire; columns of other questionnaires are null.
+    """
+    tables = run_questionnaire_filters_refresh(spark, folder, listed).collect()
+    wide = [
+        spark.table(t.table_name).select(
+            F.lit(t.client).alias("client"), F.lit(t.decidim_questionnaire_id).cast("bigint").alias("decidim_questionnaire_id"), "*"
+        )
+        for t in tables
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wide)
 
 
 def run_questionnaire_filters_refresh(

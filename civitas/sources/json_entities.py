@@ -1,12 +1,14 @@
 """Landed JSON entities read with declared schemas.
 
-Platform resources, identity-provider users, invoices and invoice lines land as JSON
-lines. Each is read with a declared schema (no inference pass over the data), and the
+Platform resources, identity-provider users, invoices, invoice lines and help-centre
+articles with their categories land as JSON lines. Each is read with a declared schema (no inference pass over the data), and the
 text fields of platform snapshots that an older export may lack default to ``""``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ ENTITY_SCHEMAS = {
         "is_csv_generated boolean"
     ),
     "invoice_lines": "id bigint, move_id bigint, name string, debit double, credit double, account_id struct<id:bigint,label:string>",
+    "articles": "id bigint, name string, status string, publicUrl string, updatedAt timestamp, category_ids array<bigint>",
+    "categories": "id bigint, name string",
     "platform_snapshot": (
         "Namespace string, Name string, Host string, Ready string, Status string, Version string, "
         "LastTransitionTime string, Image string"
@@ -41,3 +45,12 @@ def read_json_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
     if entity == "platform_snapshot":
         df = df.select(*[F.coalesce(F.col(c), F.lit(SNAPSHOT_DEFAULTS[c])).alias(c) if c in SNAPSHOT_DEFAULTS else F.col(c) for c in df.columns])
     return df
+
+
+def read_json_entities(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The rows of several landed entities (entity name to path) in one table.
+
+    ``entity`` comes first; fields that an entity doesn't have are null.
+    """
+    rows = [read_json_entity(spark, path, entity).select(F.lit(entity).alias("entity"), "*") for entity, path in paths.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)

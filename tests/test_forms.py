@@ -67,3 +67,10 @@ def test_refresh_writes_one_table_per_questionnaire(spark, sf001):
         ).fetchone()[0]
         assert r.rows == sessions
         assert spark.table(r.table_name).columns[0] == "session_token"
+
+
+def test_every_listed_questionnaire_is_pivoted(spark, sf001):
+    wide = Q.run_pivot_answers(spark, sf001)
+    sessions = Q.run_concat_answers(spark, sf001).select("client", "decidim_questionnaire_id", "session_token").distinct()
+    assert {r[0] for r in wide.select("decidim_questionnaire_id").distinct().collect()} == set(Q.DEFAULT_LISTED["valbrune"])
+    assert wide.count() == sessions.count()
