@@ -21,6 +21,9 @@ LEAST_WORDS = 50
 FURTHEST_CHARACTERS = 0.27
 FURTHEST_WORDS = 0.45
 PLACE_BITS = 24
+PUNCTUATION = r"!-/:-@\\[-`{-~"
+# Characters that are neither printable ASCII nor white space, as the complement of a class.
+BEYOND_ASCII = r"\\x00-\\x08\\x0E-\\x1F\\x7F-\\x{10FFFF}"
 
 
 def common_words(documents: DataFrame) -> dict[str, list[str]]:
@@ -46,19 +49,23 @@ def text_measures(documents: DataFrame, common: dict[str, list[str]]) -> DataFra
         words_between(F.col("text"), WHITE_SPACE).alias("words"),
         F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
-    hashed = F.expr(f"if(size(words) >= {WINDOW}, transform(sequence(1, size(words) - {WINDOW - 1}), i -> xxhash64(slice(words, i, {WINDOW}))), array())")
+    run = ", ".join(f"words[i + {j}]" for j in range(WINDOW))
+    hashed = F.expr(f"if(size(words) >= {WINDOW}, transform(sequence(0, size(words) - {WINDOW}), i -> xxhash64({run})), array())")
     rows = rows.select("*", hashed.cast("array<bigint>").alias("runs"), F.coalesce(known[F.col("lang")], F.array().cast("array<string>")).alias("common"))
     # Hashes with their places in the low bits: once sorted, equal runs stand side by side.
-    placed = F.expr(f"array_sort(transform(runs, (h, i) -> shiftleft(shiftright(h, {PLACE_BITS}), {PLACE_BITS}) + i))")
+    # Most texts repeat no run and need no sorting.
+    placed = F.expr(
+        f"if(size(array_distinct(runs)) = size(runs), array(), sort_array(transform(runs, (h, i) -> shiftleft(shiftright(h, {PLACE_BITS}), {PLACE_BITS}) + i)))"
+    ).cast("array<bigint>")
     rows = rows.select("*", placed.alias("placed"))
     place = f"cast(%s & {(1 << PLACE_BITS) - 1} as int)"
     here, before, after = place % "p", place % "placed[i - 1]", place % "placed[i + 1]"
     repeated = F.expr(
-        f"array_sort(transform(filter(placed, (p, i) -> (i > 0 and runs[{here}] = runs[{before}]) or (i + 1 < size(placed) and runs[{here}] = runs[{after}])), p -> {here}))"
+        f"sort_array(transform(filter(placed, (p, i) -> (i > 0 and runs[{here}] = runs[{before}]) or (i + 1 < size(placed) and runs[{here}] = runs[{after}])), p -> {here}))"
     )
     rows = rows.select("*", repeated.alias("repeated"))
     covered = f"aggregate(transform(repeated, (p, i) -> if(i + 1 < size(repeated), least({WINDOW}, repeated[i + 1] - p), {WINDOW})), 0L, (a, b) -> a + b)"
-    return rows.selectExpr(
+    counted = rows.selectExpr(
         "doc_id",
         "lang",
         "cast(size(words) as bigint) n_words",
@@ -66,9 +73,12 @@ def text_measures(documents: DataFrame, common: dict[str, list[str]]) -> DataFra
         f"cast({_characters('text', '#*$%&|<>')} as bigint) n_symbols",
         "cast(size(lines) - size(array_distinct(lines)) as bigint) n_dup_lines",
         f"{covered} n_repeat_words",
-        f"array({_characters('text', 'A-Z')}, {_characters('text', '0-9')}, {_characters('text', 'a-z')}, {_characters('text', '!-/:-@\\\\[-`{-~')}, length(text)) classes",
+        f"array({_characters('text', 'A-Z')}, {_characters('text', '0-9')}, {_characters('text', PUNCTUATION)}, {_characters('text', BEYOND_ASCII)}, length(text)) rare",
         "transform(common, c -> size(words) - size(array_remove(words, c))) common_counts",
     )
+    # Small letters are what the other classes leave of the words: they are too many to pick out.
+    small = "cast(word_chars - rare[0] - rare[1] - rare[2] - rare[3] as int)"
+    return counted.select("*", F.expr(f"array(rare[0], rare[1], {small}, rare[2], rare[4])").alias("classes")).drop("rare")
 
 
 def _shares(counts: Column, total: Column) -> Column:
