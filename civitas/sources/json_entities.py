@@ -50,7 +50,8 @@ def read_json_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
 def read_json_entities(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The rows of several landed entities (entity name to path) in one table.
 
-    ``entity`` comes first; fields that an entity doesn't have are null.
+    ``entity`` names a row's entity. Its fields are in the struct column of that name, which
+    is null in the rows of other entities, so equal field names may have different types.
     """
-    rows = [read_json_entity(spark, path, entity).select(F.lit(entity).alias("entity"), "*") for entity, path in paths.items()]
+    rows = [read_json_entity(spark, path, entity).select(F.lit(entity).alias("entity"), F.struct("*").alias(entity)) for entity, path in paths.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
