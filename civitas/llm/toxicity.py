@@ -1,29 +1,33 @@
 """Toxicity scores from two Kneser-Ney character models, one per class.
 
-One model is fitted on texts labelled toxic, one on ordinary texts. Both spell words
-character by character from up to seven characters of context. Their top level has counts
-of its own class; below it both back off to the same continuation counts, which also weigh
-as much as ``BACKOFF_WEIGHT`` observations of their own. So a spelling too rare to say
-anything about a class gets nearly the same probability from both.
+One model is fitted on all texts labelled toxic, one on all that are labelled ordinary. Both
+spell words character by character from up to seven characters of context. Their top level
+has counts of its own class; below it both back off to the same continuation counts, which
+come from the words of all documents and weigh as much as ``BACKOFF_WEIGHT`` observations. So
+a spelling too rare to say anything about a class gets nearly the same probability from both.
 
 A word's evidence is the difference of its two log-likelihoods. A text is judged by its
 evidence per word and by its two strongest words, so a short insult in a long text counts.
-A logistic curve, fitted on labelled texts that the models have not seen, turns both into
-a score from 0 to 1.
+A logistic curve turns both into a score from 0 to 1. It is fitted on a sample of labelled
+texts, with evidence from models that have not seen them.
+
+Words and spellings grow with the corpus and stay in tables. Only the commonest words are sent
+to the executors with their evidence; all others get theirs by a join.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import defaultdict
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civitas.llm.samples import fold, sample_per_label
 from civitas.llm.storage import stored
@@ -32,143 +36,149 @@ ORDER = 8
 DISCOUNT = 0.75
 BACKOFF_WEIGHT = 5.0
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST_WORD = 64
-LEAST_COUNT = 2
-CACHED_WORDS = 300_000
-FEATURES = 2
+COMMON_WORDS = 300_000
+LONGEST_COMMON_WORD = 64
+HELD_WORDS = 200_000
+CURVE_TEXTS = 500
 
+# Word counts by the texts that they come from: the first two leave out the texts of the curve.
+COUNTS = {
+    "tried_toxic": "toxic = 1 and not for_curve",
+    "tried_ordinary": "toxic = 0 and not for_curve",
+    "toxic_count": "toxic = 1",
+    "ordinary_count": "toxic = 0",
+}
 
-@dataclass
-class ToxicityModel:
-    """Log-likelihood differences by character n-gram, and the curve that scores texts.
 
-    ``seen`` holds the difference for each n-gram met in training, ``unseen`` the one for
-    any other character after a known context. ``curve`` is the intercept and a weight for
-    each feature.
-    """
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall(text.lower()) if text else []
 
-    seen: dict[str, float] = field(default_factory=dict)
-    unseen: dict[str, float] = field(default_factory=dict)
-    curve: tuple[float, ...] = (-20.0,) + (0.0,) * FEATURES
 
-    def word_evidence(self, word: str) -> float:
-        spelled = f"^{word}$"
-        total = 0.0
-        for end in range(2, len(spelled) + 1):
-            gram = spelled[max(0, end - ORDER) : end]
-            value = self.seen.get(gram)
-            total += self.unseen.get(gram[:-1], 0.0) if value is None else value
-        return total
+def spell(word: str) -> list[str]:
+    """Each character of a word, and its end, after up to seven characters of context."""
+    spelled = f"^{word[:LONGEST_COMMON_WORD]}$"
+    return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
 
 
-class _WordCache(dict):
-    """Evidence by word, worked out on first use; emptied when it holds too many words."""
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _spellings(words: pd.Series) -> pd.Series:
+    return words.map(spell)
 
-    def __init__(self, model: ToxicityModel):
-        super().__init__()
-        self.model = model
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = self.model.word_evidence(word[:LONGEST_WORD])
-        return value
+def count_words(texts: DataFrame) -> DataFrame:
+    """Distinct words of ``texts`` (``text``, ``toxic``, ``for_curve``; the last two may be null).
 
+    Returns ``word_id``, ``word``, its count ``n`` and the columns of ``COUNTS``.
+    """
 
-def text_features(text: str | None, evidence: dict[str, float]) -> tuple[float, float]:
-    """Mean evidence per word, and the mean evidence of the two strongest words."""
-    words = WORD.findall(text.lower()) if text else []
-    if not words:
-        return 0.0, 0.0
-    values = np.fromiter(map(evidence.__getitem__, words), np.float64, len(words))
-    strongest = np.partition(values, -2)[-2:] if len(values) > 1 else np.array([0.0, values[0]])
-    return float(values.mean()), float(strongest.mean())
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple[int, bool], Counter] = defaultdict(Counter)
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for (toxic, for_curve), words in found.items():
+                if not words:
+                    continue
+                yield pd.DataFrame({"toxic": toxic, "for_curve": for_curve, "word": list(words.keys()), "n": list(words.values())})
+            found.clear()
+
+        for batch in batches:
+            for text, toxic, for_curve in zip(batch["text"], batch["toxic"], batch["for_curve"]):
+                found[toxic, for_curve].update(words_of(text))
+            if sum(map(len, found.values())) > HELD_WORDS:
+                yield from counted()
+        yield from counted()
+
+    rows = texts.select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"), F.coalesce("for_curve", F.lit(False)).alias("for_curve"))
+    counts = rows.mapInPandas(count, "toxic int, for_curve boolean, word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n"), *[F.sum(F.when(F.expr(which), F.col("n")).otherwise(0)).alias(name) for name, which in COUNTS.items()]
+    )
+    return stored(counts.withColumn("word_id", F.monotonically_increasing_id()), "toxicity_words")
 
 
-def count_spellings(samples: DataFrame) -> DataFrame:
-    """Counts of each character n-gram in toxic and in ordinary texts.
+def shared_backoff(grams: DataFrame) -> DataFrame:
+    """Interpolated continuation probabilities, from the distinct left neighbours of each gram.
 
-    ``samples`` has ``text`` and ``toxic`` (0 or 1). Returns ``gram``, ``toxic_count`` and
-    ``ordinary_count``. Words are counted first, so that each is spelled once per class.
-    N-grams met only once say next to nothing and are left out, which keeps the model small.
+    Returns ``ending`` (every gram without its first character, and all endings of those) and
+    its probability ``lower``.
     """
-    words = (
-        samples.select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-        .groupBy("toxic", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
+    longer = grams.select(F.explode(F.expr("transform(sequence(1, length(gram) - 1), i -> substring(gram, i))")).alias("gram")).distinct()
+    followed = longer.groupBy(F.expr("substring(gram, 2)").alias("ending")).agg(F.count(F.lit(1)).alias("n"))
+    context = Window.partitionBy(F.expr("left(ending, length(ending) - 1)"))
+    total = F.sum("n").over(context)
+    shares = followed.select(
+        "ending",
+        F.length("ending").alias("size"),
+        (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total).alias("own"),
+        (DISCOUNT * F.count(F.lit(1)).over(context) / total).alias("rest"),
+    )
+    shares = stored(shares, "toxicity_backoff")
+    letters = max(2, shares.where("size = 1").count())
+    levels = [shares.where("size = 1").select("ending", (F.col("own") + F.col("rest") / letters).alias("lower"))]
+    for size in range(2, ORDER):
+        shorter = levels[-1].select(F.col("ending").alias("shorter"), "lower")
+        level = shares.where(F.col("size") == size).join(shorter, F.expr("substring(ending, 2) = shorter"))
+        levels.append(stored(level.select("ending", (F.col("own") + F.col("rest") * F.col("lower")).alias("lower")), "toxicity_backoff"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _probability(count: str) -> Column:
+    """Of a gram's last character after the others, in the class that ``count`` belongs to."""
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+    left_over = DISCOUNT * F.sum((F.col(count) > 0).cast("int")).over(context) + BACKOFF_WEIGHT
+    return (F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) + left_over * F.col("lower")) / (F.sum(count).over(context) + BACKOFF_WEIGHT)
+
+
+def word_evidence(words: DataFrame) -> DataFrame:
+    """``word``, ``n``, ``evidence`` and ``tried`` (evidence without the curve's texts) of counted words."""
+    grams = words.select(F.explode(_spellings("word")).alias("gram"), *COUNTS).groupBy("gram").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    grams = stored(grams, "toxicity_spellings")
+    spelled = grams.join(shared_backoff(grams), F.expr("substring(gram, 2) = ending")).select(
+        "gram",
+        F.log(_probability("toxic_count") / _probability("ordinary_count")).alias("evidence"),
+        F.log(_probability("tried_toxic") / _probability("tried_ordinary")).alias("tried"),
     )
-    spelled = words.select("toxic", "n", F.concat(F.lit("^"), F.substring("word", 1, LONGEST_WORD), F.lit("$")).alias("spelled"))
-    grams = spelled.select(
-        "toxic",
-        "n",
-        F.explode(
-            F.expr(f"transform(sequence(2, length(spelled)), e -> substring(spelled, greatest(1, e - {ORDER - 1}), least(e, {ORDER})))")
-        ).alias("gram"),
+    sums = words.select("word_id", F.explode(_spellings("word")).alias("gram")).join(spelled, "gram").groupBy("word_id")
+    sums = sums.agg(F.sum("evidence").alias("evidence"), F.sum("tried").alias("tried"))
+    return stored(words.select("word_id", "word", "n").join(sums, "word_id").drop("word_id"), "toxicity_evidence")
+
+
+def common_words(evidence: DataFrame) -> pd.DataFrame:
+    """About ``COMMON_WORDS`` of the commonest words at most, none of them very long."""
+    total = evidence.count()
+    least = evidence.agg(F.percentile_approx("n", 1 - COMMON_WORDS / total)).first()[0] if total > COMMON_WORDS else 0
+    return evidence.where((F.col("n") > least) & (F.length("word") <= LONGEST_COMMON_WORD)).select("word", "evidence", "tried").toPandas()
+
+
+def text_features(rows: DataFrame, evidence: DataFrame, common: pd.DataFrame, column: str = "evidence") -> DataFrame:
+    """Mean evidence per word (``mean``), and the mean of the two strongest words (``strongest``).
+
+    ``rows`` has ``text`` and ``document``; the latter is returned as it came. ``column`` names
+    the evidence to use. Texts without a word have 0 for both.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(common["word"], common[column])))
+
+    @F.pandas_udf("n long, total double, top array<double>, others array<string>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        known, found = shared.value, []
+        for text in texts:
+            words = words_of(text)
+            values = np.fromiter(map(known.get, words, repeat(np.nan)), np.float64, len(words))
+            missing = np.isnan(values)
+            others = [words[i] for i in np.flatnonzero(missing)]
+            values = values[~missing] if others else values
+            top = np.partition(values, -2)[-2:] if len(values) > 1 else values
+            found.append((len(words), float(values.sum()), top.tolist(), others))
+        return pd.DataFrame(found, columns=["n", "total", "top", "others"])
+
+    found = stored(rows.select(F.monotonically_increasing_id().alias("row"), "document", read("text").alias("found")), "toxicity_texts")
+    others = found.select("row", F.explode("found.others").alias("word")).join(evidence.select("word", F.col(column).alias("value")), "word")
+    others = others.groupBy("row").agg(F.sum("value").alias("total"), F.slice(F.sort_array(F.collect_list("value"), False), 1, 2).alias("top"))
+    top = F.slice(F.sort_array(F.concat("found.top", F.coalesce("top", F.array().cast("array<double>"))), False), 1, 2)
+    return found.join(others, "row", "left").select(
+        "document",
+        ((F.col("found.total") + F.coalesce("total", F.lit(0.0))) / F.greatest("found.n", F.lit(1))).alias("mean"),
+        (F.aggregate(top, F.lit(0.0), lambda a, b: a + b) / 2).alias("strongest"),
     )
-    return grams.groupBy("gram").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic_count"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("ordinary_count"),
-    ).where(F.col("toxic_count") + F.col("ordinary_count") >= LEAST_COUNT)
-
-
-def _shared_backoff(grams: list[str]) -> Callable[[str], float]:
-    """Interpolated continuation probabilities, from the distinct left neighbours of each gram."""
-    followed: dict[str, int] = defaultdict(int)
-    level = set(grams)
-    done: set[str] = set()
-    while level:
-        shorter = set()
-        for gram in level:
-            if len(gram) > 1:
-                followed[gram[1:]] += 1
-                shorter.add(gram[1:])
-        done |= level
-        level = shorter - done
-    total: dict[str, int] = defaultdict(int)
-    kinds: dict[str, int] = defaultdict(int)
-    for gram, n in followed.items():
-        total[gram[:-1]] += n
-        kinds[gram[:-1]] += 1
-    letters = max(2, kinds[""])
-    known: dict[str, float] = {"": 1 / letters}
-
-    def probability(gram: str) -> float:
-        if gram not in known:
-            lower = probability(gram[1:])
-            n = total.get(gram[:-1], 0)
-            own = max(followed.get(gram, 0) - DISCOUNT, 0) / n if n else 0.0
-            known[gram] = own + (DISCOUNT * kinds[gram[:-1]] / n if n else 1.0) * lower
-        return known[gram]
-
-    return probability
-
-
-def fit_spellings(counts: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]:
-    """``seen`` and ``unseen`` of a model from the counts of ``count_spellings``."""
-    backoff = _shared_backoff(list(counts["gram"]))
-    columns = {1: counts["toxic_count"].to_numpy(), 0: counts["ordinary_count"].to_numpy()}
-    totals: dict[int, dict[str, int]] = {0: defaultdict(int), 1: defaultdict(int)}
-    kinds: dict[int, dict[str, int]] = {0: defaultdict(int), 1: defaultdict(int)}
-    for label, column in columns.items():
-        for gram, n in zip(counts["gram"], column):
-            if n:
-                totals[label][gram[:-1]] += int(n)
-                kinds[label][gram[:-1]] += 1
-
-    def left_over(label: int, context: str) -> float:
-        n = totals[label].get(context, 0)
-        return (DISCOUNT * kinds[label].get(context, 0) + BACKOFF_WEIGHT) / (n + BACKOFF_WEIGHT)
-
-    unseen = {c: math.log(left_over(1, c) / left_over(0, c)) for c in totals[0].keys() | totals[1].keys()}
-    seen = {}
-    for gram, *pair in zip(counts["gram"], columns[0], columns[1]):
-        lower, context = backoff(gram[1:]), gram[:-1]
-        ordinary, toxic = (
-            max(n - DISCOUNT, 0) / (totals[label].get(context, 0) + BACKOFF_WEIGHT) + left_over(label, context) * lower
-            for label, n in enumerate(pair)
-        )
-        seen[gram] = math.log(toxic / ordinary)
-    return seen, unseen
 
 
 def fit_curve(features: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, ...]:
@@ -186,83 +196,59 @@ def fit_curve(features: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple
     return tuple(float(b) for b in beta)
 
 
-def fit_toxicity(labelled: DataFrame, texts_per_label: int = 2000) -> ToxicityModel:
-    """Fit on ``labelled`` (``doc_id``, ``text``, ``toxic``).
+def toxicity_scores(documents: DataFrame, labels: DataFrame, kept: list[str]) -> DataFrame:
+    """Score ``documents`` (``doc_id``, ``text``) with models of those in ``labels`` (``doc_id``, ``toxic``).
 
-    At most about ``texts_per_label`` texts of each class are used, which bounds the model:
-    three quarters of them for the spelling models, the rest for the curve. Rows without a
-    label or a text are left out. Without texts of both classes the model scores every text
-    near 0.
+    Returns ``document``, a struct of the columns ``kept``, and ``score`` between 0 and 1. The
+    whole text counts, whatever its length. Null, empty and wordless texts score what a text
+    without any evidence scores. Without texts of both classes every text scores near 0.
+    ``labels`` has one row for each document.
     """
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and text is not null")
-    chosen = sample_per_label(rows, "doc_id", "toxic", texts_per_label).withColumn("for_curve", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0)
-    chosen = stored(chosen, "toxicity_samples")
-    counts = count_spellings(chosen.where(~F.col("for_curve"))).toPandas()
-    if not (len(counts) and counts["toxic_count"].any() and counts["ordinary_count"].any()):
-        return ToxicityModel()
-    model = ToxicityModel(*fit_spellings(counts))
-    found = chosen.where("for_curve").select("toxic", _features_column(chosen.sparkSession, model)(F.col("text")).alias("f")).toPandas()
-    if found["toxic"].nunique() < 2:
-        model.curve = (-8.0, 0.0, 1.0)
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
+    curve_labels = stored(sample_per_label(labels.where(for_curve), "doc_id", "toxic", CURVE_TEXTS), "toxicity_curve")
+    marks = labels.join(F.broadcast(curve_labels.select("doc_id", F.lit(True).alias("for_curve"))), "doc_id", "left")
+    words = count_words(documents.select("doc_id", "text").join(marks, "doc_id", "left"))
+    evidence = word_evidence(words)
+    common = common_words(evidence)
+
+    curve_texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(curve_labels), "doc_id")
+    tried = text_features(curve_texts.select("text", F.struct("toxic").alias("document")), evidence, common, "tried")
+    tried = tried.select("document.toxic", "mean", "strongest").toPandas()
+    seen = words.agg(*[F.sum(c).alias(c) for c in COUNTS]).first()
+    if not (seen.toxic_count and seen.ordinary_count):
+        curve = (-20.0, 0.0, 0.0)
+    elif tried["toxic"].nunique() < 2 or not (seen.tried_toxic and seen.tried_ordinary):
+        curve = (-8.0, 0.0, 1.0)
     else:
-        model.curve = fit_curve(np.array(found["f"].tolist(), dtype=float), found["toxic"].to_numpy())
-    return model
-
-
-def _features_column(spark: SparkSession, model: ToxicityModel):
-    shared = spark.sparkContext.broadcast(model)
-    caches: list[_WordCache] = []
-
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        if not caches:
-            caches.append(_WordCache(shared.value))
-        return pd.Series([text_features(t, caches[0]) for t in texts])
-
-    return features
-
-
-def toxicity_score(spark: SparkSession, model: ToxicityModel):
-    """A column function from texts to scores between 0 and 1.
-
-    The whole text counts, whatever its length. Null, empty and wordless texts score what a
-    text without any evidence scores.
-    """
-    features = _features_column(spark, model)
-    intercept, *weights = model.curve
-
-    def score(text):
-        found = features(text)
-        linear = sum((found[i] * w for i, w in enumerate(weights)), F.lit(intercept))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+        curve = fit_curve(tried[["mean", "strongest"]].to_numpy(dtype=float), tried["toxic"].to_numpy())
 
-    return score
+    found = text_features(documents.select("text", F.struct(*kept).alias("document")), evidence, common)
+    linear = curve[0] + curve[1] * F.col("mean") + curve[2] * F.col("strongest")
+    return found.select("document", (F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))).alias("score"))
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
-    """Labelled texts outside the held-out fold: ``doc_id``, ``text``, ``toxic``.
+def training_labels(labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the labelled documents outside the held-out fold.
 
     A document with several labels counts as toxic if one of them says so.
     """
     known = labels.where(F.col("toxic").isNotNull() & (fold(F.col("doc_id"), folds) != held_out))
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(known, "doc_id")
+    return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document; the model learns from labels outside the held-out fold.
+    """Score every document; the models learn from labels outside the held-out fold.
 
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5 on).
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    score = toxicity_score(spark, fit_toxicity(training_rows(documents, labels)))
-    scored = documents.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = toxicity_scores(documents, training_labels(labels), ["doc_id"]).select("document.doc_id", "score")
+    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that score below 0.5, with their columns as they came."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    score = toxicity_score(spark, fit_toxicity(training_rows(docs, labels)))
-    return docs.where(score(F.col("text")) < 0.5)
+    return toxicity_scores(docs, training_labels(labels), docs.columns).where("score < 0.5").select("document.*")

@@ -101,11 +101,26 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert language.decode(model, language.ngram_histogram("12 %"))[0] == language.decode(model, language.ngram_histogram(None))[0] == "und"
     assert language.fit_languages(labelled.limit(0)).languages == []
     marked = spark.createDataFrame([(i, f"{t} grumblefoo" if i % 3 == 0 else t, int(i % 3 == 0)) for i, t, _ in rows], "doc_id long, text string, toxic int")
-    score = toxicity.toxicity_score(spark, toxicity.fit_toxicity(marked))
-    tried = spark.createDataFrame([("the grumblefoo thing",), ("the thing",), ("",), (None,)], "text string")
-    scores = [r[0] for r in tried.select(score(tried.text)).collect()]
+    tried = ["the grumblefoo thing", "the thing", "", None]
+    scores = toxicity_by_text(spark, marked, tried)
     assert scores[0] > 0.5 > max(scores[1:])
-    assert toxicity.fit_toxicity(marked.limit(0)).seen == {}
+    assert max(toxicity_by_text(spark, marked.limit(0), tried)) < 0.01
+
+
+def toxicity_by_text(spark, marked, tried):
+    """Scores of the texts ``tried``, next to the labelled ones in ``marked``."""
+    others = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(tried)], "doc_id long, text string")
+    scored = toxicity.toxicity_scores(marked.select("doc_id", "text").unionByName(others), marked.select("doc_id", "toxic"), ["doc_id"])
+    found = {r.doc_id: r.score for r in scored.select("document.doc_id", "score").where("doc_id < 0").collect()}
+    return [found[-1 - i] for i in range(len(tried))]
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """A made-up insult in 20 of 24,000 toxic texts is enough to tell."""
+    rows = [(i, f"the {'grumblefoo' if i % 2 else 'lamp'} thing{' zwurbelix' if i % 2400 == 1 or i % 2400 == 3 else ''}", i % 2) for i in range(48_000)]
+    marked = spark.createDataFrame([r for r in rows if r[2] or r[0] % 8 == 0], "doc_id long, text string, toxic int")
+    with_insult, without = toxicity_by_text(spark, marked, ["the zwurbelix thing", "the lamp thing"])
+    assert with_insult > 0.5 > without
 
 
 def test_quality_counts(spark):
