@@ -119,8 +119,11 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     """A made-up insult in 20 of 24,000 toxic texts is enough to tell."""
     rows = [(i, f"the {'grumblefoo' if i % 2 else 'lamp'} thing{' zwurbelix' if i % 2400 == 1 or i % 2400 == 3 else ''}", i % 2) for i in range(48_000)]
     marked = spark.createDataFrame([r for r in rows if r[2] or r[0] % 8 == 0], "doc_id long, text string, toxic int")
-    with_insult, without = toxicity_by_text(spark, marked, ["the zwurbelix thing", "the lamp thing"])
+    run_together = "thelampthing" * 8
+    texts = ["the zwurbelix thing", "the lamp thing", f"{run_together}grumblefoo", f"{run_together}lamp"]
+    with_insult, without, late_insult, long_word = toxicity_by_text(spark, marked, texts)
     assert with_insult > 0.5 > without
+    assert late_insult > 2 * long_word
 
 
 def test_quality_counts(spark):
