@@ -142,6 +142,15 @@ def test_license_templates_need_all_mandatory_words():
     assert automaton.match("copyright x reserved".split(), 0) is None
 
 
+@pytest.mark.parametrize("label, clause", [("mit-text", "THE SOFTWARE IS PROVIDED"), ("isc-text", "IN NO EVENT"), ("bsd-text", "Redistributions in")])
+def test_licence_texts_with_a_changed_clause_are_refused(label, clause):
+    compiled = {label: licenses.Automaton.compile(licenses.TEMPLATES[label])}
+    text = re.sub(r"\{\d+\}", "the holders", re.sub(r"\[\[|\]\]", "", licenses.TEMPLATES[label]))
+    changed = text.replace(clause, f"The Software shall be used for Good, not Evil. {clause}")
+    assert changed != text and licenses.scan(text, {}, compiled)["labels"] == label
+    assert licenses.scan(changed, {}, compiled)["score"] == 0
+
+
 def test_main_text_leaves_out_what_is_cut():
     page = "<body><nav><a>Menu</a></nav><article><p>One &amp;\n two.<p>Three.<div class=ad>Buy</div></article></body>"
     elements, blocks = extraction.parse(page)
