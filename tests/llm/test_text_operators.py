@@ -165,3 +165,9 @@ def test_archive_records_refer_to_their_response(spark):
     got = {(r.refers_to, r.record_type): r for r in warc.derivatives(responses).collect()}
     assert len(got) == 4 and got["<urn:a>", "conversion"].block == "A < b" and got["<urn:b>", "conversion"].block == ""
     assert "http-server: s" in got["<urn:a>", "metadata"].block
+
+
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", "</head>", ""])
+def test_plain_text_of_pages_with_and_without_an_end_of_head(end):
+    page = f"<html><head><title>T</title><style>p {{}}</style><script>'<body>'</script>{end}<header>Top</header><p>One<p>Two"
+    assert warc.plain_text(page) == "Top\nOne\nTwo"
