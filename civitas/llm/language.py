@@ -154,8 +154,11 @@ def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents whose language can be told, with their columns as they came.
 
-    Texts without a letter and texts that fit two languages equally well go.
+    Texts without a letter and texts that fit two languages equally well go. Where no text
+    is labelled with a language, none can be told, and only texts without a letter go.
     """
     model = fit_languages(docs.where(fold(F.col("doc_id"), 4) != 2))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_of(spark, model)(F.col("text"))
     return docs.where((found["lang"] != UNDETERMINED) & ~found["ambiguous"])

@@ -107,6 +107,12 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert max(toxicity_by_text(spark, marked.limit(0), tried)) < 0.01
 
 
+def test_texts_without_any_known_language_stay(spark):
+    rows = [(1, "the thing", None), (2, "12 %", None), (3, None, None), (4, "schön", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.keep_identified(spark, unlabelled, "").collect()} == {1, 4}
+
+
 def toxicity_by_text(spark, marked, tried):
     """Scores of the texts ``tried``, next to the labelled ones in ``marked``."""
     others = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(tried)], "doc_id long, text string")
