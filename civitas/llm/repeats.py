@@ -31,11 +31,11 @@ from civitas.llm.storage import stored
 from civitas.llm.text import row_key
 
 #: Pieces sorted together, in expectation.
-PIECES_AT_ONCE = 2048
+PIECES_AT_ONCE = 1024
 #: Groups with more different pieces are compared window by window.
 MOST_PIECES = 1000
 #: Windows that a task hashes at once.
-WINDOWS_AT_ONCE = 1 << 19
+WINDOWS_AT_ONCE = 1 << 17
 #: Precedes the first symbol of a piece; no UTF-8 text holds this byte.
 END = 0xFF
 
@@ -47,7 +47,8 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _SPREAD
 
 
-_OF_BYTE = _mix(_mix(np.arange(1, 257, dtype=np.uint64) * _SPREAD))
+#: One odd number for every byte.
+_OF_BYTE = _mix(_mix(np.arange(1, 257, dtype=np.uint64) * _SPREAD)) | np.uint64(1)
 
 
 def gram_length(length: int) -> int:
@@ -58,21 +59,24 @@ def gram_length(length: int) -> int:
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     hashes, done = _OF_BYTE[data], 1
     while done < gram:
-        hashes = _mix(hashes[:-done]) + hashes[done:]
+        hashes = hashes[:-done] * _OF_BYTE[done] + hashes[done:]
         done *= 2
     return _mix(hashes)
 
 
-def _least(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least of every ``width`` neighbouring values and the place where it first stands."""
-    place, done = np.arange(values.size, dtype=np.int32), 1
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every ``width`` neighbouring values first stands.
+
+    Values are compared by their high bits. The low ones hold the place, so of equal values
+    the first one wins.
+    """
+    low = np.uint64((1 << values.size.bit_length()) - 1)
+    least, done = (values & ~low) | np.arange(values.size, dtype=np.uint64), 1
     while done < width:
         step = min(done, width - done)
-        later = values[step:] < values[:-step]
-        place = np.where(later, place[step:], place[:-step])
-        values = np.minimum(values[step:], values[:-step])
+        least = np.minimum(least[step:], least[:-step])
         done += step
-    return values, place
+    return (least & low).astype(np.int64)
 
 
 def cut(data: np.ndarray, inside: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -82,7 +86,7 @@ def cut(data: np.ndarray, inside: np.ndarray, length: int) -> tuple[np.ndarray,
     """
     gram = gram_length(length)
     hashes = _gram_hashes(data, gram)
-    least, place = _least(hashes, length - gram + 1)
+    place = _least(hashes, length - gram + 1)
     changes = np.r_[True, place[1:] != place[:-1]]
     first = np.flatnonzero(inside & (changes | ~np.r_[False, inside[:-1]]))
     last = np.flatnonzero(inside & (np.r_[changes[1:], True] | ~np.r_[inside[1:], False]))
@@ -91,7 +95,7 @@ def cut(data: np.ndarray, inside: np.ndarray, length: int) -> tuple[np.ndarray,
     contents = _mix(size.astype(np.uint64))
     for offset in range(0, 2 * length - gram, gram):
         contents = _mix(contents) + hashes[np.minimum(first + offset, end)]
-    return first, size, least[first], _mix(contents)
+    return first, size, hashes[place[first]], _mix(contents)
 
 
 def _pieces_of(length: int):
@@ -140,20 +144,22 @@ def sort_suffixes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         columns[: len(piece), i] = np.frombuffer(piece, np.uint8)[::-1]
     before = columns[0].copy()
     common = np.zeros(count, np.int16)
-    suffix = np.arange(count, dtype=np.int64) * (most + 1)
+    suffix = np.arange(count, dtype=np.int32) * np.int32(most + 1)
     at = np.arange(count)
     for done in range(1, most + 1):
         growing = np.flatnonzero(sizes >= done)
-        growing = growing[np.argsort(at[growing])]
-        old = at[growing]
+        grows = np.zeros(before.size, bool)
+        grows[at[growing]] = True
         order = np.argsort(before, kind="stable")
-        rank = np.empty(order.size, np.int64)
-        rank[order] = np.arange(order.size)
-        place = rank[old]
-        same = np.r_[-1, order, -1]
-        previous, following = same[place], same[place + 2]
-        shared_before = _least_between(common, previous, old, before)
-        shared_after = _least_between(common, old, following, before)
+        place = np.flatnonzero(grows[order])
+        old = order[place]
+        by_place = np.argsort(at[growing])
+        growing = growing[by_place[np.searchsorted(at[growing], old, sorter=by_place)]]
+        previous = np.where(place > 0, order[place - 1], -1)
+        following = np.where(place + 1 < order.size, order[np.minimum(place + 1, order.size - 1)], -1)
+        padded = np.append(common, common[:1])
+        shared_before = _least_between(padded, previous, old, before)
+        shared_after = _least_between(padded, old, following, before)
 
         new = count + place
         total = before.size + growing.size
@@ -173,11 +179,12 @@ def sort_suffixes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def _least_between(common: np.ndarray, lower: np.ndarray, upper: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Prefix that two suffixes share once the same symbol stands in front of both, else 0."""
-    alike = (lower >= 0) & (upper >= 0) & (before[lower] == before[upper])
+    alike = np.flatnonzero((lower >= 0) & (upper >= 0) & (before[lower] == before[upper]))
+    alike = alike[np.argsort(upper[alike])]
     out = np.zeros(lower.size, common.dtype)
-    if alike.any():
+    if alike.size:
         ends = np.stack([lower[alike] + 1, upper[alike] + 1], axis=1).ravel()
-        out[alike] = 1 + np.minimum.reduceat(np.r_[common, 0], ends)[::2]
+        out[alike] = 1 + np.minimum.reduceat(common, ends)[::2]
     return out
 
 
