@@ -144,7 +144,6 @@ def sort_suffixes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         columns[: len(piece), i] = np.frombuffer(piece, np.uint8)[::-1]
     before = columns[0].copy()
     common = np.zeros(count, np.int16)
-    suffix = np.arange(count, dtype=np.int32) * np.int32(most + 1)
     at = np.arange(count)
     for done in range(1, most + 1):
         growing = np.flatnonzero(sizes >= done)
@@ -166,15 +165,32 @@ def sort_suffixes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         kept = np.ones(total, bool)
         kept[new] = False
         arrays = []
-        for values, added in ((before, columns[done][growing]), (common, shared_before), (suffix, growing * (most + 1) + done)):
+        for values, added in ((before, columns[done][growing]), (common, shared_before)):
             longer = np.empty(total, values.dtype)
             longer[kept], longer[new] = values, added
             arrays.append(longer)
-        before, common, suffix = arrays
+        before, common = arrays
         has_next = new + 1 < total
         common[new[has_next] + 1] = shared_after[has_next]
         at[growing] = new
-    return suffix // (most + 1), suffix % (most + 1), common
+    return *_named_suffixes(before, sizes), common
+
+
+def _named_suffixes(before: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Piece and length of every suffix, read from the finished transform.
+
+    The empty suffixes stand first, in order of their pieces. From each of them the
+    transform leads to the suffix that is one symbol longer.
+    """
+    longer = np.empty(before.size, np.int64)
+    longer[np.argsort(before, kind="stable")] = np.arange(before.size) + sizes.size
+    piece, size = np.empty(before.size, np.int64), np.empty(before.size, np.int64)
+    pieces = place = np.arange(sizes.size)
+    for length in range(int(sizes.max(initial=0)) + 1):
+        piece[place], size[place] = pieces, length
+        grows = sizes[pieces] > length
+        pieces, place = pieces[grows], longer[place[grows]]
+    return piece, size
 
 
 def _least_between(common: np.ndarray, lower: np.ndarray, upper: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -248,16 +264,17 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     texts = _texts(documents)
     marks = texts.select("doc_id", "text").mapInArrow(_pieces_of(length), f"{PLACE}, piece_group long, contents long")
-    shared = marks.groupBy("piece_group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("piece_group")
+    # Stored on their own, so that the join may broadcast the groups or split a large one.
+    shared = stored(marks.groupBy("piece_group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("piece_group"), "shared_groups")
     pieces = stored(marks.join(shared, "piece_group"), "repeated_pieces")
 
     place = F.struct("doc_id", "digest", "start")
     firsts = pieces.groupBy("piece_group", "contents").agg(F.min(F.struct("doc_id", "digest", "start", "size")).alias("first"))
     firsts = stored(firsts, "first_pieces")
-    copies = pieces.join(firsts.where("first is not null"), ["piece_group", "contents"]).where(place > F.struct("first.doc_id", "first.digest", "first.start"))
+    copies = pieces.join(firsts, ["piece_group", "contents"]).where(place > F.struct("first.doc_id", "first.digest", "first.start"))
     spans = copies.select("doc_id", "digest", F.col("start").alias("begin"), F.expr(f"start + size + {length - 1}").alias("end"))
 
-    different = firsts.groupBy("piece_group").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
+    different = stored(firsts.groupBy("piece_group").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1"), "groups_to_compare")
     wanted = firsts.join(different, "piece_group").select("first.*", "piece_group", "pieces")
     wanted = wanted.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "size", "piece_group", "pieces")).alias("wanted"))
     wanted = stored(wanted, "pieces_to_compare")
