@@ -5,31 +5,29 @@ Two queries read the same stream:
 * the rollup: one-day tumbling windows per usage key behind a one-day watermark, in
   update mode; every micro-batch upserts the windows it changed into ``daily_usage``
   (partial windows are visible until their day closes);
-* the audit: per micro-batch and UTC day, how many rows arrived and the latest event
-  time, written idempotently per batch id.
-
-A row whose day had already closed (its window end at or before the watermark when it
-arrived) is dropped by the rollup. After the stream, the audit names those days and the
-batch rollup reruns for each of them, which repairs the table. Both queries checkpoint,
-so a restart resumes without double counting.
+* the ledger: how many rows arrived for every UTC day, written idempotently per batch id.
+
+Rows that arrive after their day has closed are dropped by the rollup, but the ledger
+counts them. A day whose calls in ``daily_usage`` differ from its rows in the ledger is
+therefore incomplete, however either query cut the stream into batches, and ``reconcile``
+rolls all such days up again from the log. Both queries checkpoint, so a restart resumes
+without double counting. A later row for a repaired day may bring back the rollup's
+smaller count; the next reconciliation finds and mends that too.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators.tables import fresh_database, replace_partitions, write_table
-from civitas.plans.usage import USAGE_COLUMNS, USAGE_KEYS, daily_usage, normalised_keys, p95_discrete, spam_verdict
-from civitas.plans.usage import upsert_daily_usage
+from civitas.plans.usage import USAGE_COLUMNS, USAGE_KEYS, normalised_keys, p95_discrete, spam_verdict
+from civitas.plans.usage import upsert_daily_usage, usage_by_day
 from civitas.session import new_checkpoint_folder, use_utc
 from civitas.sources.tables import read_table, table_path
 from civitas.streaming.common import file_stream, run_available, upsert_batches
 
 WATERMARK = "1 day"
-WATERMARK_DELAY = dt.timedelta(days=1)
 
 
 def windowed_usage(calls: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -62,21 +60,20 @@ def start_rollup(spark: SparkSession, calls: DataFrame, table: str, checkpoint:
     )
 
 
-def start_audit(spark: SparkSession, calls: DataFrame, table: str, checkpoint: str):
-    """Per micro-batch and day: rows and latest event time, replaced per batch id."""
+def start_ledger(spark: SparkSession, calls: DataFrame, table: str, checkpoint: str):
+    """Rows per micro-batch and day; a repeated batch replaces its own entries."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.groupBy(F.to_date("ts").alias("day")).agg(
-            F.count(F.lit(1)).alias("rows"), F.max("ts").alias("max_ts")
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        counted = batch.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+        entries = counted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         session = batch.sparkSession
         if session.catalog.tableExists(table):
-            replace_partitions(session, summary, table)
+            replace_partitions(session, entries, table)
         else:
-            write_table(summary, table, mode="fail", partition_by=["batch_id"])
+            write_table(entries, table, mode="fail", partition_by=["batch_id"])
 
     return (
-        calls.select("ts").writeStream.queryName("daily_usage_audit")
+        calls.select("ts").writeStream.queryName("daily_usage_ledger")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(record)
         .trigger(availableNow=True)
@@ -84,35 +81,32 @@ def start_audit(spark: SparkSession, calls: DataFrame, table: str, checkpoint: s
     )
 
 
-def late_days(audit: DataFrame, delay: dt.timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Days that received rows after the watermark had passed their end.
-
-    The watermark in force for batch ``b`` is the latest event time of the batches before
-    it minus the delay; a day closes once its end is at or before that watermark.
-    """
-    per_batch = audit.groupBy("batch_id").agg(F.max("max_ts").alias("batch_max"))
-    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_id", (F.max("batch_max").over(before) - F.expr(f"INTERVAL {delay.days} DAYS")).alias("mark"))
-    closed = audit.join(marks, "batch_id").where(
-        F.col("mark").isNotNull() & (F.date_add("day", 1).cast("timestamp") <= F.col("mark"))
-    )
-    return closed.select("day").distinct()
+def incomplete_days(ledger: DataFrame, usage: DataFrame) -> DataFrame:
+    """Days for which the rollup holds another number of calls than arrived, with both numbers."""
+    arrived = ledger.where("day is not null").groupBy("day").agg(F.sum("rows").alias("arrived"))
+    rolled_up = usage.groupBy("day").agg(F.sum("calls").alias("rolled_up"))
+    both = arrived.join(rolled_up, "day", "left").withColumn("rolled_up", F.coalesce("rolled_up", F.lit(0)))
+    return both.where(F.col("arrived") != F.col("rolled_up"))
 
 
-def repair_days(spark: SparkSession, source: DataFrame, table: str, days: list[dt.date]) -> None:
-    """Rerun the batch rollup for each day and upsert it."""
-    for day in days:
-        upsert_daily_usage(spark, table, daily_usage(source, day))
+def reconcile(spark: SparkSession, log: DataFrame, usage_table: str, ledger_table: str) -> int:
+    """Roll incomplete days up again from ``log``, all in one pass; return their number."""
+    for table in (usage_table, ledger_table):
+        spark.catalog.refreshTable(table)  # The streams write in sessions of their own.
+    days = sorted(r.day for r in incomplete_days(spark.table(ledger_table), spark.table(usage_table)).collect())
+    if days:
+        until = F.date_add(F.lit(days[-1]), 1).cast("timestamp")
+        touched = log.where((F.col("ts") >= F.lit(days[0]).cast("timestamp")) & (F.col("ts") < until) & F.to_date("ts").isin(days))
+        upsert_daily_usage(spark, usage_table, usage_by_day(touched))
+    return len(days)
 
 
 def run_stream_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     database = fresh_database(spark, "stream_daily_usage")
-    usage_table = f"{database}.daily_usage"
-    audit_table = f"{database}.daily_usage_audit"
+    usage_table, ledger_table = f"{database}.daily_usage", f"{database}.daily_usage_ledger"
     path = table_path(folder, "model_calls")
     run_available(start_rollup(spark, file_stream(spark, path), usage_table, new_checkpoint_folder(spark, "usage_rollup")))
-    run_available(start_audit(spark, file_stream(spark, path), audit_table, new_checkpoint_folder(spark, "usage_audit")))
-    days = [r.day for r in late_days(spark.table(audit_table)).collect()]
-    repair_days(spark, read_table(spark, folder, "model_calls"), usage_table, days)
+    run_available(start_ledger(spark, file_stream(spark, path), ledger_table, new_checkpoint_folder(spark, "usage_ledger")))
+    reconcile(spark, read_table(spark, folder, "model_calls"), usage_table, ledger_table)
     return spark.table(usage_table).select(*USAGE_COLUMNS)

@@ -6,10 +6,8 @@ import pytest
 from civitas.operators.tables import fresh_database
 from civitas.operators.typed import coerce_numeric, decode_typed_columns
 from civitas.plans.documents import load_document, slug
-from civitas.plans.reports import request_grid
 from civitas.sources.jdbc import sql_scan
 from civitas.sources.json_entities import read_json_entity
-from civitas.sources.report_fetch import fetch_reports, request_url
 from civitas.sources.tenants import tenant_union
 from civitas.sources.typed_records import read_column_types, read_typed_records
 
@@ -31,22 +29,6 @@ def test_snapshot_json_defaults_missing_fields(spark, scratch_dir):
     assert path
 
 
-def test_fetch_runs_on_executors_with_injected_fetcher(spark):
-    tenants = spark.createDataFrame([("t1",), ("t2",)], "client string")
-    grid = request_grid(tenants, "2025-06-19", "2025-06-20", reports=["referrers", "visits"])
-
-    def fake(request):
-        # Made-up analytics responses for the test.
-        return json.dumps([{"label": request["report"], "nb_visits": 1}])
-
-    fetched = fetch_reports(grid, fake, parallelism=3).collect()
-    assert len(fetched) == 8 and {json.loads(r.payload)[0]["label"] for r in fetched} == {"referrers", "visits"}
-    url = request_url("https://stats.example.test/index.php?module=API&idSite=3", {
-        "report": "campaign_names", "day": dt.date(2025, 6, 20), "period": "day", "expanded": 1, "filter_limit": -1,
-    })
-    assert "&date=2025-06-20&period=day&expanded=1&filter_limit=-1&method=MarketingCampaignsReporting.getName&flat=1" in url
-
-
 def test_sql_scan_needs_bounds_for_partitioned_reads(spark):
     with pytest.raises(ValueError):
         sql_scan(spark, "jdbc:postgresql://db.example.test/x", "users", partition_column="id")

@@ -41,35 +41,38 @@ def _write_files(spark, folder, batches):
         spark.createDataFrame(rows, CALLS).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part={i:03d}")
 
 
-def test_late_rows_are_repaired_and_restart_does_not_double_count(spark, scratch_dir):
-    def day(d, h=12):
-        return dt.datetime(2025, 3, d, h)
+def _usage(spark, table):
+    return sorted(tuple(r) for r in spark.table(table).select(*U.USAGE_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("ledger_files", [None, 1, 3])
+def test_late_rows_are_repaired_whatever_the_batches_and_after_a_restart(spark, scratch_dir, ledger_files):
+    def call(d, h=12, latency=10):
+        return (dt.datetime(2025, 3, d, h), "h", "c", "p", "m", 1, 1, None, latency, None)
 
     source = f"{scratch_dir}/calls"
-    _write_files(
-        spark,
-        source,
-        [
-            [(day(1), "h", "c", "p", "m", 1, 1, None, 10, None)],
-            [(day(5), "h", "c", "p", "m", 1, 1, None, 20, None)],
-            # Made-up late row: day 1 arrives after the watermark passed day 3.
-            [(day(1, 13), "h", "c", "p", "m", 5, 5, None, 30, None)],
-        ],
-    )
+    # Made-up late row: day 1 arrives after the watermark passed day 8.
+    _write_files(spark, source, [[call(1)], [call(5)], [call(9)], [call(9, 13), call(1, 13, 30)]])
     database = fresh_database(spark, "stream_usage_test")
-    usage_table, audit_table = f"{database}.daily_usage", f"{database}.audit"
-    rollup_ck = new_checkpoint_folder(spark, "t_rollup")
-    audit_ck = new_checkpoint_folder(spark, "t_audit")
-    run_available(SU.start_rollup(spark, file_stream(spark, source, 1), usage_table, rollup_ck))
-    run_available(SU.start_audit(spark, file_stream(spark, source, 1), audit_table, audit_ck))
-    before = {r.day.day: r.calls for r in spark.table(usage_table).collect()}
-    # Spark may or may not have dropped the late row; the repair below makes the day exact.
-    assert before[5] == 1 and before[1] in (1, 2)
-    late = [r.day for r in SU.late_days(spark.table(audit_table)).collect()]
-    assert late == [dt.date(2025, 3, 1)]
-    SU.repair_days(spark, spark.read.parquet(source), usage_table, late)
-    assert {r.day.day: r.calls for r in spark.table(usage_table).collect()} == {1: 2, 5: 1}
-    run_available(SU.start_rollup(spark, file_stream(spark, source, 1), usage_table, rollup_ck))
-    assert {r.day.day: r.calls for r in spark.table(usage_table).collect()} == {1: 2, 5: 1}
-    exact = {r.day.day: r.calls for r in U.usage_by_day(spark.read.parquet(source)).collect()}
-    assert exact == {1: 2, 5: 1}
+    usage_table, ledger_table = f"{database}.daily_usage", f"{database}.ledger"
+    rollup_state, ledger_state = new_checkpoint_folder(spark, "t_rollup"), new_checkpoint_folder(spark, "t_ledger")
+
+    def run():
+        run_available(SU.start_rollup(spark, file_stream(spark, source, 1), usage_table, rollup_state))
+        run_available(SU.start_ledger(spark, file_stream(spark, source, ledger_files), ledger_table, ledger_state))
+
+    def exact():
+        return sorted(tuple(r) for r in U.usage_by_day(spark.read.parquet(source)).select(*U.USAGE_COLUMNS).collect())
+
+    run()
+    assert _usage(spark, usage_table) != exact()
+    assert SU.reconcile(spark, spark.read.parquet(source), usage_table, ledger_table) == 1
+    assert _usage(spark, usage_table) == exact()
+
+    # Made-up rows after a restart: one on time, one late for a day that had been complete.
+    time.sleep(1.5)
+    spark.createDataFrame([call(10), call(5, 14, 50)], CALLS).coalesce(1).write.parquet(f"{source}/part=009")
+    run()
+    SU.reconcile(spark, spark.read.parquet(source), usage_table, ledger_table)
+    assert _usage(spark, usage_table) == exact()
+    assert SU.reconcile(spark, spark.read.parquet(source), usage_table, ledger_table) == 0
