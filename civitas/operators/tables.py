@@ -8,7 +8,10 @@ partition in place.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +86,35 @@ def write_folder(
     writer.save(path)
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_overwrite_lock = threading.Lock()
+_overwriting: dict[int, tuple[int, str]] = {}
+
+
+@contextmanager
+def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Overwrite partitions dynamically inside the block, also while other threads do so.
+
+    The setting belongs to the session. The first block to begin sets it and the last one to
+    end restores it; otherwise one thread could reset it just before another writes, and
+    that write would then replace the whole table.
+    """
+    session = id(spark._jsparkSession)
+    with _overwrite_lock:
+        users, before = _overwriting.get(session, (0, spark.conf.get(_OVERWRITE_MODE)))
+        _overwriting[session] = (users + 1, before)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        with _overwrite_lock:
+            users, before = _overwriting.pop(session)
+            if users > 1:
+                _overwriting[session] = (users - 1, before)
+            else:
+                spark.conf.set(_OVERWRITE_MODE, before)
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace exactly the partitions of ``table`` that ``df`` holds rows for.
 
@@ -95,12 +127,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     stored = spark.table(table)
     partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     aligned = rebalanced(df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in stored.columns]), partition_by)
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with dynamic_overwrite(spark):
         aligned.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
 
 def partition_rows(spark: SparkSession, table: str, column: str) -> DataFrame:

@@ -8,8 +8,9 @@ partitioned by tenant and date; a load replaces exactly the (tenant, day) partit
 has rows for, after lower-casing column names, adding new columns and widening types.
 Campaign reports get stable column names and a split source-medium.
 
-All tenants and reports are parsed in one pass; column names and types per report are
-collected (metadata only) to fix each table's schema.
+All tenants and reports are parsed in one pass, and every entry keeps its part of the parsed
+payload. Rows, column names, types and first days are all read from there. Column names
+and types per report are collected (metadata only) to fix each table's schema.
 """
 
 from __future__ import annotations
@@ -17,17 +18,17 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.functions.json import KIND_ERROR, KIND_LIST, KIND_OBJECT
+from civitas.functions.json import KIND_ERROR, KIND_LIST, KIND_OBJECT, as_written, parse_keeping_numbers
 from civitas.operators.evolving import append_evolving, quoted
 from civitas.operators.tables import fresh_database, write_table
 from civitas.plans.reports import (
-    CAMPAIGN_COLUMNS, CAMPAIGN_SOURCE_MEDIUM, SOURCE_MEDIUM_SEPARATOR, SPARK_TYPES, column_log, column_types,
-    entry_fields, flatten_tree, latest_fetches, typed_column, with_kind,
+    CAMPAIGN_COLUMNS, CAMPAIGN_SOURCE_MEDIUM, FETCH_KEYS, SOURCE_MEDIUM_SEPARATOR, column_log, entries_of, node_columns,
+    parsed_fetches, payload_nodes, typed_column, with_kind,
 )
-from civitas.session import checkpoint_root, use_utc
+from civitas.session import checkpoint_root, new_checkpoint_folder, use_utc
 from civitas.sources.tables import read_table
 
 STATUS_COLUMNS = "client string, report string, day date, status string, rows_loaded bigint"
@@ -71,45 +72,49 @@ def campaign_columns(wide: DataFrame) -> DataFrame:
     return out
 
 
-def wide_report_tables(spark: SparkSession, tree: DataFrame) -> dict[str, DataFrame]:
+def stored_nodes(spark: SparkSession, fetches: DataFrame) -> DataFrame:
+    """The nodes of parsed ``fetches``, written once so that no later step parses again."""
+    folder = new_checkpoint_folder(spark, "report_nodes")
+    nodes = payload_nodes(spark, fetches)
+    nodes.write.parquet(folder)
+    return spark.read.schema(nodes.schema).parquet(folder)
+
+
+def _value(sources: list[list[str]]) -> Column:
+    """The entry's value under the first of ``sources`` (lists of keys) that has one, as text."""
+
+    def at(keys: list[str]) -> Column:
+        value = F.col("entry")
+        for key in keys:
+            value = value.try_cast("map<string,variant>")[key]
+        return value.cast("string")
+
+    return as_written(F.coalesce(*[at(keys) for keys in sources]))
+
+
+def wide_report_tables(nodes: DataFrame) -> dict[str, DataFrame]:
     """One wide DataFrame per report: ``client, date, sub_type`` then one typed column per key.
 
-    Column names are lower-cased; keys of object payloads are dotted paths. Names and
-    widened types come from the rows given (collected as metadata); values are read from
-    each entry's JSON map, and dotted keys from the key-value long form.
+    Column names are lower-cased; keys of nested objects are dotted paths. Names and widened
+    types come from the rows given (collected as metadata), in alphabetical order.
     """
-    checkpoint_root(spark)
-    fields = entry_fields(spark, tree).withColumn("key", F.lower("key")).checkpoint(eager=True)
-    schema: dict[str, list[tuple[str, str]]] = {}
-    ordered = sorted(column_types(fields, ["report"]).collect(), key=lambda r: (r.report, r.first_seen.key_position, r.key))
-    for r in ordered:
-        schema.setdefault(r.report, []).append((r.key, SPARK_TYPES[r.spark_type]))
-    entry = F.transform_keys(F.from_json(F.col("elem"), "map<string,string>"), lambda k, v: F.lower(k))
-    entry_key = ["client", "day", "fetched_at", "path"]
+    rows = entries_of(nodes)
+    schema: dict[str, list] = {}
+    for column in node_columns(nodes.where("is_latest")).collect():
+        schema.setdefault(column.report, []).append(column)
     tables = {}
     for report, columns in schema.items():
-        rows = tree.where(F.col("report") == report)
-        values = [typed_column(entry[key], kind).alias(key) for key, kind in columns if "." not in key]
-        dotted = [(key, kind) for key, kind in columns if "." in key]
-        wide = rows.select(*entry_key, "sub_type", *values)
-        if dotted:
-            nested = (
-                fields.where((F.col("report") == report) & F.col("key").contains("."))
-                .groupBy(*entry_key).pivot("key", [k for k, _ in dotted]).agg(F.first("text"))
-            )
-            nested = nested.select(*entry_key, *[typed_column(F.col(quoted(k)), t).alias(k) for k, t in dotted])
-            wide = wide.join(nested, entry_key, "left")
-        wide = wide.select(
-            "client", F.col("day").alias("date"), *[F.col(quoted(c)) for c in wide.columns if c not in entry_key]
+        own = sorted((c for c in columns if c.sources and c.column_name not in ("client", "date", "sub_type")), key=lambda c: c.column_name)
+        wide = rows.where(F.col("report") == report).select(
+            "client", F.col("day").alias("date"), as_written(F.col("sub_type")).alias("sub_type"),
+            *[typed_column(_value(c.sources), c.spark_type).alias(c.column_name) for c in own],
         )
-        if report.startswith("campaign"):
-            wide = campaign_columns(wide)
-        tables[report] = wide
+        tables[report] = campaign_columns(wide) if report.startswith("campaign") else wide
     return tables
 
 
 def load_report_tables(
-    spark: SparkSession, tree: DataFrame, database: str, parallelism: int = 4, by_month: bool = False
+    spark: SparkSession, nodes: DataFrame, database: str, parallelism: int = 4, by_month: bool = False
 ) -> None:
     """Store each report's rows in ``<database>.<report>`` with schema evolution.
 
@@ -117,7 +122,7 @@ def load_report_tables(
     a load replaces the partitions it holds rows for. The tables are independent, so
     ``parallelism`` of them are written at once.
     """
-    tables = wide_report_tables(spark, tree)
+    tables = wide_report_tables(nodes)
     partition_by = ["month"] if by_month else ["client", "date"]
 
     def load(report: str) -> None:
@@ -141,37 +146,45 @@ def ingest_day(
         F.expr("try_variant_get(try_parse_json(payload), '$.message', 'string')").alias("message"),
     )
     write_table(errors, f"{database}.report_quarantine", mode="append")
-    tree = flatten_tree(spark, fetches.where(F.col("status") == "loaded")).checkpoint(eager=True)
-    load_report_tables(spark, tree, database, parallelism)
-    counts = tree.groupBy("client", "report").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    loaded = fetches.where(F.col("status") == "loaded").withColumn("parsed", parse_keeping_numbers(F.col("payload")))
+    nodes = stored_nodes(spark, loaded)
+    load_report_tables(spark, nodes, database, parallelism)
+    counts = entries_of(nodes).groupBy("client", "report").agg(F.count(F.lit(1)).alias("rows_loaded"))
     return fetches.join(counts, ["client", "report"], "left").select(
         "client", "report", "day", "status",
         F.when(F.col("status") == "loaded", F.coalesce("rows_loaded", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
     )
 
 
+def flagged_fetches(payloads: DataFrame) -> DataFrame:
+    """Every fetch that loads rows, parsed, with ``is_latest`` true for one fetch of each day."""
+    newest_first = Window.partitionBy(*FETCH_KEYS).orderBy(F.desc("fetched_at"))
+    return parsed_fetches(payloads).withColumn("is_latest", F.row_number().over(newest_first) == 1)
+
+
 def evolve_history(
     spark: SparkSession, payloads: DataFrame, database: str, batches: int = 2, parallelism: int = 4
-) -> None:
+) -> DataFrame:
     """Load the stored history of every report in ``batches`` date ranges, oldest first.
 
     Each range is a separate load with its own observed columns and types, so columns
     that appear later are added (older rows read null) and a type that widens later
     rewrites the older files. History tables are partitioned by month and a load replaces
     whole months, so ranges begin at month starts. Only the first and last day reach the driver.
+
+    Returns the parsed nodes of all fetches, replaced ones included.
     """
-    checkpoint_root(spark)
-    latest = latest_fetches(payloads, lists_only=False).checkpoint(eager=True)
-    first, last = latest.agg(F.min("day"), F.max("day")).first()
+    nodes = stored_nodes(spark, flagged_fetches(payloads))
+    first, last = nodes.agg(F.min("day"), F.max("day")).first()
     if first is None:
-        return
+        return nodes
     span = (last - first).days + 1
     starts = {first, *((first + dt.timedelta(days=span * i // batches)).replace(day=1) for i in range(1, batches))}
     bounds = sorted(start for start in starts if start >= first) + [last + dt.timedelta(days=1)]
     for start, end in zip(bounds, bounds[1:]):
-        part = latest.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
-        tree = flatten_tree(spark, part).checkpoint(eager=True)
-        load_report_tables(spark, tree, database, parallelism, by_month=True)
+        part = nodes.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
+        load_report_tables(spark, part, database, parallelism, by_month=True)
+    return nodes
 
 
 def run_nightly_report_ingest(spark: SparkSession, folder: str, run_date: str = "2025-06-21") -> DataFrame:
@@ -186,5 +199,4 @@ def run_append_evolving(spark: SparkSession, folder: str) -> DataFrame:
     the column log (report, column, widened type, first day with a value)."""
     use_utc(spark)
     payloads = read_table(spark, folder, "report_payloads")
-    evolve_history(spark, payloads, fresh_database(spark, "append_evolving"))
-    return column_log(spark, payloads)
+    return column_log(evolve_history(spark, payloads, fresh_database(spark, "append_evolving")))

@@ -143,7 +143,7 @@ SELECT report, key AS column_name,
        min(day) AS first_day
 FROM fields WHERE value_kind IS NOT NULL GROUP BY 1, 2
 UNION ALL
-SELECT report, 'date', 'string', min(day) FROM tree WHERE kind = 'list' GROUP BY 1
+SELECT report, 'date', 'date', min(day) FROM tree GROUP BY 1
 UNION ALL
 SELECT report, 'sub_type', 'string', min(day) FROM tree WHERE kind = 'list' AND sub_type IS NOT NULL GROUP BY 1
 """

@@ -59,6 +59,51 @@ def test_tables_hold_the_loaded_day(spark, sf001):
     assert spark.table(f"{database}.report_quarantine").count() <= errors
 
 
+def test_a_made_up_day_lands_in_tables_and_quarantine(spark):
+    import datetime as dt
+
+    day = dt.date(2025, 6, 20)
+    payloads = spark.createDataFrame(
+        [
+            ("t", "visits", day, dt.datetime(2025, 6, 21, 1), '{"nb": 1.50, "deep": {"rate": "3%"}}'),
+            ("t", "pages", day, dt.datetime(2025, 6, 21, 1), '[{"label": "old"}]'),
+            ("t", "pages", day, dt.datetime(2025, 6, 21, 2), '[{"label": "a", "Rate": 1.50, "subtable": [{"label": "b", "rate": "4%"}]}]'),
+            ("u", "pages", day, dt.datetime(2025, 6, 21, 1), '{"result": "error", "message": "no such site"}'),
+        ],
+        "client string, report string, day date, fetched_at timestamp, payload string",
+    )
+    database = fresh_database(spark, "made_up_day")
+    status = {(r.client, r.report): (r.status, r.rows_loaded) for r in L.ingest_day(spark, payloads, database, day).collect()}
+    assert status == {("t", "visits"): ("loaded", 1), ("t", "pages"): ("loaded", 2), ("u", "pages"): ("error", 0)}
+    assert [r.message for r in spark.table(f"{database}.report_quarantine").collect()] == ["no such site"]
+    visits = spark.table(f"{database}.visits").first()
+    assert (visits["nb"], visits["deep.rate"], visits["date"]) == (1.5, "3%", day)
+    pages = {r.label: (r.sub_type, r.rate) for r in spark.table(f"{database}.pages").collect()}
+    assert pages == {"a": (None, "1.50"), "b": ("a", "4%")}
+
+
+def test_threads_may_replace_partitions_at_the_same_time(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from civitas.operators.tables import replace_partitions, write_table
+
+    database = fresh_database(spark, "threads_test")
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "static")
+    try:
+        names = [f"{database}.t{i}" for i in range(6)]
+        for name in names:
+            write_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string"), name, partition_by=["p"])
+        with ThreadPoolExecutor(6) as pool:
+            list(pool.map(lambda name: replace_partitions(spark, spark.createDataFrame([(3, "b")], "x int, p string"), name), names))
+        assert spark.conf.get(setting) == "static"
+    finally:
+        spark.conf.set(setting, before)
+    for name in names:
+        assert sorted(r.x for r in spark.table(name).collect()) == [1, 3]
+
+
 def test_evolution_adds_and_widens(spark):
     database = fresh_database(spark, "evolve_test")
     table = f"{database}.r"
