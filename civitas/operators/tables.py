@@ -131,6 +131,23 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
         aligned.write.insertInto(table, overwrite=True)
 
 
+def replace_rows(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Replace all rows of an unpartitioned Parquet table in one step; ``rows`` may read the table.
+
+    The new rows go to a folder of their own, and only when they are complete does the
+    catalog point the table to it. A write that stops at any step leaves the table as it was,
+    and queries under way finish on the old files. Older folders stay beside the table,
+    in ``<table>.versions``, until they are cleared.
+    """
+    fields = spark.table(table).schema.fields
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    folder = f"{home}/{name}.versions/{uuid.uuid4().hex}"
+    rows.select(*[F.col("`" + f.name.replace("`", "``") + "`").cast(f.dataType) for f in fields]).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def partition_rows(spark: SparkSession, table: str, column: str) -> DataFrame:
     """Row count per value of partition column ``column`` (non-empty partitions only)."""
     return spark.table(table).groupBy(F.col(column)).agg(F.count(F.lit(1)).alias("rows"))

@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.operators.tables import replace_partitions, write_table
-from civitas.session import checkpoint_root
+from civitas.operators.tables import replace_partitions, replace_rows, write_table
 
 _IN_BATCH = "__in_batch"
 _IN_TARGET = "__in_target"
@@ -90,7 +89,8 @@ def upsert_table(
     """Upsert ``batch`` into catalog table ``table``, creating it on first use.
 
     With ``partition_by`` (which must be part of the key), only the partitions the
-    batch touches are read and rewritten; the rest of the table is never scanned.
+    batch touches are read and rewritten; the rest of the table is never scanned. Other
+    tables are replaced in one step by ``replace_rows``.
     Applying the same batch twice leaves the table unchanged. ``assume_unique`` skips
     the repeat collapse and the key check for batches unique by construction (the
     output of an aggregation on the key); ``tie_break`` settles keys listed twice.
@@ -108,6 +108,4 @@ def upsert_table(
     if partition_by:
         replace_partitions(spark, merged, table)
     else:
-        checkpoint_root(spark)
-        staged = merged.select(*spark.table(table).columns).checkpoint(eager=True)
-        staged.write.insertInto(table, overwrite=True)
+        replace_rows(spark, merged, table)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civitas.operators.files import hadoop_fs
+from civitas.operators.tables import replace_partitions, write_table
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,6 +34,24 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name} failed: {error}")
 
 
+def append_batches(table: str):
+    """A ``foreachBatch`` function that adds each micro-batch to ``table`` as a partition of its own.
+
+    Rows that are already stored are neither read nor written again, and an empty batch
+    writes nothing. A batch that is repeated after a failure replaces its own partition
+    (``batch_id``), so it is never stored twice.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session, rows = batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if session.catalog.tableExists(table):
+            replace_partitions(session, rows, table)
+        else:
+            write_table(rows, table, mode="fail", partition_by=["batch_id"])
+
+    return upsert_batches(append)
+
+
 def upsert_batches(apply):
     """A ``foreachBatch`` function that persists each micro-batch once and skips empty ones.
 

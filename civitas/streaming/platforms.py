@@ -4,8 +4,8 @@ Per platform (stripped namespace and name) the state holds the last observation
 and version. Each micro-batch sorts a platform's new observations by time, counts
 repeats at one time once, ignores observations not newer than the state, and emits a
 change row for the first observation and for every version that differs from the
-previous one. The state lives in the checkpoint, so a restart resumes where it left off;
-change rows are upserted on their full key, so a replayed batch adds nothing.
+previous one. The state lives in the checkpoint, so a restart resumes where it left off.
+Changes are only ever added to the history, one partition for each micro-batch that has any.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civitas.functions.text import strip
 from civitas.operators.tables import fresh_database
-from civitas.operators.upsert import upsert_table
-from civitas.plans.platforms import HISTORY_COLUMNS, HISTORY_KEYS, flatten_platforms
+from civitas.plans.platforms import HISTORY_COLUMNS, flatten_platforms
 from civitas.session import new_checkpoint_folder, use_utc
 from civitas.sources.tables import table_path
-from civitas.streaming.common import file_stream, run_available, upsert_batches
+from civitas.streaming.common import append_batches, file_stream, run_available
 
 CHANGE_SCHEMA = (
     "Namespace string, Name string, Old_Version string, New_Version string, Change_Type string, Changed_At timestamp"
@@ -71,13 +70,10 @@ def version_change_stream(observations: DataFrame) -> DataFrame:
 def start_version_change_stream(
     spark: SparkSession, observations: DataFrame, table: str, checkpoint: str, name: str = "platform_versions"
 ):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch.sparkSession, table, batch.select(*HISTORY_COLUMNS), HISTORY_KEYS)
-
     return (
         version_change_stream(observations).writeStream.queryName(name).outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batches(upsert))
+        .foreachBatch(append_batches(table))
         .trigger(availableNow=True)
         .start()
     )

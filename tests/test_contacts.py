@@ -73,3 +73,20 @@ def test_sync_rerun_changes_nothing(spark, sf001):
     first = sorted(map(tuple, spark.table(f"{database}.prospects").collect()))
     C.sync_prospects(spark, exports, database, C.DAY)
     assert sorted(map(tuple, spark.table(f"{database}.prospects").collect())) == first
+
+
+def test_an_upsert_leaves_the_old_rows_readable_until_it_is_complete(spark):
+    from pyspark.sql import functions as F
+
+    from civitas.operators.upsert import upsert_table
+
+    table = f"{fresh_database(spark, 'upsert_test')}.sheet"
+    upsert_table(spark, table, spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), ["id"])
+    reading = spark.table(table)
+    failing = spark.createDataFrame([(2, "c")], "id long, v string").withColumn("v", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        upsert_table(spark, table, failing, ["id"], assume_unique=True)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a"), (2, "b")]
+    upsert_table(spark, table, spark.createDataFrame([(2, "c"), (3, "d")], "id int, v string"), ["id"])
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert sorted(map(tuple, reading.collect())) == [(1, "a"), (2, "b")]

@@ -76,3 +76,55 @@ def test_late_rows_are_repaired_whatever_the_batches_and_after_a_restart(spark,
     SU.reconcile(spark, spark.read.parquet(source), usage_table, ledger_table)
     assert _usage(spark, usage_table) == exact()
     assert SU.reconcile(spark, spark.read.parquet(source), usage_table, ledger_table) == 0
+
+
+def _land(spark, source, number, rows, schema):
+    time.sleep(1.5)  # The stream takes files in the order of their modification times.
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/part={number:03d}")
+
+
+def test_prospects_are_added_once_over_two_runs(spark, scratch_dir):
+    def account(day, email, name="Ann"):
+        return (dt.date(2025, 1, day), email, name, None)
+
+    schema, source = "export_day date, email string, firstName string, lastName string", f"{scratch_dir}/exports"
+    table = f"{fresh_database(spark, 'prospects_test')}.seen"
+    state = new_checkpoint_folder(spark, "t_prospects")
+
+    def run():
+        run_available(PR.start_first_seen_stream(spark, file_stream(spark, source, 1), table, state))
+        spark.catalog.refreshTable(table)
+        rows = spark.table(table)
+        return {(r.email, r.first_seen.day) for r in PR.first_seen(rows).collect()}, rows.count(), rows.select("batch_id").distinct().count()
+
+    # Made-up accounts.
+    _land(spark, source, 1, [account(8, "A@x "), account(8, "b@x"), account(15, "a@x"), account(8, None)], schema)
+    assert run() == ({("a@x", 8), ("b@x", 8), (None, 8)}, 3, 1)
+    _land(spark, source, 2, [account(22, "a@x"), account(22, "b@x")], schema)
+    assert run() == ({("a@x", 8), ("b@x", 8), (None, 8)}, 3, 1)
+    _land(spark, source, 3, [account(1, "b@x"), account(22, "c@x")], schema)
+    assert run() == ({("a@x", 8), ("b@x", 1), (None, 8), ("c@x", 22)}, 5, 2)
+
+
+def test_version_changes_go_on_after_a_restart(spark, scratch_dir, sf001):
+    schema = spark.read.parquet(f"{sf001}/platform_observations.parquet").schema
+    source, table = f"{scratch_dir}/polls", f"{fresh_database(spark, 'versions_test')}.history"
+    state = new_checkpoint_folder(spark, "t_versions")
+
+    def poll(minute, version):
+        # Made-up observation of one platform.
+        return (dt.datetime(2025, 11, 1, 10, minute), "v1", "Decidim", {"namespace": "n", "name": "p"}, None, {"version": version, "conditions": []})
+
+    def run():
+        run_available(SP.start_version_change_stream(spark, file_stream(spark, source, 1), table, state))
+        spark.catalog.refreshTable(table)
+        rows = spark.table(table)
+        return sorted((r.Changed_At.minute, r.Old_Version, r.New_Version, r.Change_Type) for r in rows.collect()), rows.select("batch_id").distinct().count()
+
+    first, second = (0, "", "1.0", "new"), (30, "1.0", "1.1", "updated")
+    _land(spark, source, 1, [poll(0, "1.0"), poll(15, "1.0")], schema)
+    assert run() == ([first], 1)
+    _land(spark, source, 2, [poll(20, "1.0"), poll(10, "0.9")], schema)
+    assert run() == ([first], 1)
+    _land(spark, source, 3, [poll(30, "1.1")], schema)
+    assert run() == ([first, second], 2)
