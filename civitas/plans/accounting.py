@@ -62,6 +62,11 @@ def _plain_amount(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
 
 
+def _written_date(text: Column) -> Column:
+    """The date that a text holds in the form ``yyyy-MM-dd``, null for any other form or no real date."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.to_date(F.try_to_timestamp(text)))
+
+
 def journal_lines(pending: DataFrame, lines: DataFrame) -> DataFrame:
     """Journal rows with their invoice id, line id, parsed date and reject reason."""
     accounted = invoice_lines(pending, lines)
@@ -72,7 +77,7 @@ def journal_lines(pending: DataFrame, lines: DataFrame) -> DataFrame:
     rows = accounted.join(invoices, "invoice_id")
     account = F.regexp_replace(F.col("account_label"), COPY_MARKERS, "")
     parts = F.split(account, " ", 2)
-    date = F.to_date(F.try_to_timestamp(F.col("invoice_date")))
+    date = _written_date(F.col("invoice_date"))
     move = F.col("move_type")
     label = (
         F.when(move.contains("invoice"), F.concat(F.lit("Facture - "), F.col("partner")))

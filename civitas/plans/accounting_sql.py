@@ -21,9 +21,10 @@ accounted AS (
   GROUP BY e.invoice_id, e.line_id, l.debit, l.credit, l.account_id.label
 ),
 journal AS (
-  SELECT a.invoice_id, a.line_id, TRY_CAST(p.invoice_date AS DATE) AS d,
+  SELECT a.invoice_id, a.line_id,
+         CASE WHEN regexp_full_match(p.invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(p.invoice_date AS DATE) END AS d,
          CASE WHEN p.partner_id IS NULL THEN 'no_partner'
-              WHEN TRY_CAST(p.invoice_date AS DATE) IS NULL THEN 'invalid_date' END AS reason
+              WHEN d IS NULL THEN 'invalid_date' END AS reason
   FROM accounted a JOIN pending p ON p.id = a.invoice_id
 )"""
 

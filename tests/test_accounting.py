@@ -84,6 +84,16 @@ def test_journal_row_and_account_names(spark):
     assert positions == [(10, 0), (11, 1), (12, 2)]
 
 
+def test_only_dates_written_in_full_count(spark):
+    # Made-up dates in other forms, or of days that do not exist.
+    written = ["2025-03-01", "2025", "2025-3-1", "2025-03", "2025-03-01T10:00:00", " 2025-03-01", "2025-03-01\n", "2025-02-30", "", None, "20250301"]
+    invoices = _invoices(spark, [(i, f"I{i}", "out_invoice", (1, "P"), text, None, None, [i], None, None) for i, text in enumerate(written)])
+    lines = spark.createDataFrame([(i, i, "l", 1.0, 0.0, (1, "411 C")) for i in range(len(written))], LINE)
+    pending = A.pending_invoices(invoices)
+    assert [r.Date for r in A.journal_entries(pending, lines).where("Date is not null").collect()] == ["01/03/2025"]
+    assert sorted(r.line_id for r in A.journal_rejects(pending, lines).collect()) == list(range(1, len(written)))
+
+
 def test_monthly_files(spark, scratch_dir):
     invoices = _invoices(
         spark,

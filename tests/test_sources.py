@@ -8,7 +8,7 @@ from civitas.operators.typed import coerce_numeric, decode_typed_columns
 from civitas.plans.documents import load_document, slug
 from civitas.sources.jdbc import sql_scan
 from civitas.sources.json_entities import read_json_entity
-from civitas.sources.tenants import tenant_union
+from civitas.sources.tenants import scan_tenants, tenant_union
 from civitas.sources.typed_records import read_column_types, read_typed_records
 
 
@@ -103,22 +103,38 @@ def test_coerce_numeric_modes(spark):
         coerce_numeric(df, errors="raise").collect()
 
 
-def test_outbox_delivery_sends_every_message(spark, scratch_dir):
-    from civitas.operators.outbox import deliver
+def test_outbox_delivery_sends_until_acknowledged_and_never_after(spark, scratch_dir):
+    from civitas.operators.outbox import deliver, offers
 
-    outbox = spark.createDataFrame([(json.dumps({"n": i}),) for i in range(25)], "message string")
-    target = f"{scratch_dir}/sent"
+    messages = [json.dumps({"n": i}) for i in range(25)]
+    outbox = spark.createDataFrame([(m,) for m in [*messages, messages[0]]], "message string")
+    ledger = f"{fresh_database(spark, 'outbox_test')}.offers"
 
-    def write_file(message):
-        # Made-up delivery endpoint for the test: one file per message.
-        import hashlib
-        import os
-
-        os.makedirs(target, exist_ok=True)
-        with open(os.path.join(target, hashlib.sha1(message.encode()).hexdigest()), "w") as fh:
+    def receive(message, message_id, offer):
+        # Made-up receiver: it keeps one file per offer and refuses every fifth message twice.
+        with open(f"{scratch_dir}/{message_id}-{offer}", "x") as fh:
             fh.write(message)
-
-    assert deliver(outbox, write_file, parallelism=4) == 25
+        if json.loads(message)["n"] % 5 == 0 and offer == 1:
+            raise ConnectionResetError
+        return json.loads(message)["n"] % 5 != 0 or offer > 2
+
+    assert deliver(outbox, ledger, receive, tasks=4, rounds=1) == 5
+    assert deliver(outbox, ledger, receive) == 0
+    assert deliver(outbox, ledger, receive) == 0
+    assert sorted((r.offers, r.acknowledged) for r in offers(spark, ledger).collect()) == [(1, 1)] * 20 + [(3, 1)] * 5
     import os
 
-    assert len(os.listdir(target)) == 25
+    assert sorted({open(f"{scratch_dir}/{name}").read() for name in os.listdir(scratch_dir)}) == sorted(messages)
+    assert len(os.listdir(scratch_dir)) == 20 + 15
+
+
+def test_tenant_folders_are_read_in_one_scan(spark, scratch_dir):
+    tables = {"a+b": ("id long, name string", [(1, "x"), (1, "x")]), "été 5%": ("id long, admin boolean", [(1, True)]), "c": ("id long", [(2,)])}
+    folders = {name: f"{scratch_dir}/{name} db/members" for name in tables}
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(folders[name])
+    stacked = scan_tenants(spark, folders)
+    expected = tenant_union({name: spark.read.parquet(folder) for name, folder in folders.items()}).select(stacked.columns)
+    assert sorted(map(str, stacked.collect())) == sorted(map(str, expected.collect())) and stacked.columns[0] == "client"
+    plan = stacked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
