@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.session import new_run_folder
+from civitas.session import new_checkpoint_folder, new_run_folder
 
 WRITE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
@@ -39,6 +39,17 @@ def cast_columns(df: DataFrame, column_types: dict[str, str] | None) -> DataFram
     return df.select(*[F.col(c).cast(column_types[c]).alias(c) if c in column_types else F.col(c) for c in df.columns])
 
 
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat the work nor depend on executors that may be lost, and the
+    planner knows the size of the result.
+    """
+    folder = new_checkpoint_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from civitas.functions.json import KIND_ERROR, KIND_LIST, KIND_OBJECT, as_written, parse_keeping_numbers
 from civitas.operators.evolving import append_evolving, quoted
-from civitas.operators.tables import fresh_database, write_table
+from civitas.operators.tables import fresh_database, stored_once, write_table
 from civitas.plans.reports import (
-    CAMPAIGN_COLUMNS, CAMPAIGN_SOURCE_MEDIUM, FETCH_KEYS, SOURCE_MEDIUM_SEPARATOR, column_log, entries_of, node_columns,
-    parsed_fetches, payload_nodes, typed_column, with_kind,
+    CAMPAIGN_COLUMNS, CAMPAIGN_SOURCE_MEDIUM, FETCH_KEYS, SOURCE_MEDIUM_SEPARATOR, column_log, entries_of, latest_of,
+    node_columns, parsed_fetches, payload_nodes, typed_column, with_kind,
 )
-from civitas.session import checkpoint_root, new_checkpoint_folder, use_utc
+from civitas.session import checkpoint_root, use_utc
 from civitas.sources.tables import read_table
 
 STATUS_COLUMNS = "client string, report string, day date, status string, rows_loaded bigint"
@@ -36,11 +36,7 @@ STATUS_COLUMNS = "client string, report string, day date, status string, rows_lo
 
 def fetches_of_day(payloads: DataFrame, day: dt.date) -> DataFrame:
     """The latest fetch of ``day`` per (tenant, report), with its kind."""
-    typed = with_kind(payloads.where(F.col("day") == F.lit(day)))
-    latest = F.max_by(F.struct("fetched_at", "payload", "kind", "entries"), F.col("fetched_at"))
-    return typed.groupBy("client", "report", "day").agg(latest.alias("f")).select(
-        "client", "report", "day", "f.fetched_at", "f.payload", "f.kind", "f.entries"
-    )
+    return latest_of(payloads.where(F.col("day") == F.lit(day)), with_kind)
 
 
 def load_status(fetches: DataFrame) -> DataFrame:
@@ -74,10 +70,7 @@ def campaign_columns(wide: DataFrame) -> DataFrame:
 
 def stored_nodes(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """The nodes of parsed ``fetches``, written once so that no later step parses again."""
-    folder = new_checkpoint_folder(spark, "report_nodes")
-    nodes = payload_nodes(spark, fetches)
-    nodes.write.parquet(folder)
-    return spark.read.schema(nodes.schema).parquet(folder)
+    return stored_once(payload_nodes(spark, fetches), "report_nodes")
 
 
 def _value(sources: list[list[str]]) -> Column:

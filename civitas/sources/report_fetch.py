@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions.json import KIND_ERROR, KIND_LIST, KIND_OBJECT, json_error_message, json_kind
-from civitas.session import new_checkpoint_folder, use_utc
+from civitas.operators.tables import stored_once
+from civitas.session import use_utc
 from civitas.sources.tables import read_table
 
 ANSWERS = "url string, status int, payload string, attempts int, fetched_at timestamp"
@@ -174,9 +175,7 @@ def fetch_reports(
 
     addresses = requests.where("url is not null").dropDuplicates(["url"]).drop("client", "report", "day")
     spread = addresses.repartition(tasks, "url") if tasks else addresses.repartition("url")
-    folder = new_checkpoint_folder(requests.sparkSession, "report_answers")
-    spread.mapInPandas(run, ANSWERS).write.parquet(folder)
-    answers = requests.sparkSession.read.schema(ANSWERS).parquet(folder)
+    answers = stored_once(spread.mapInPandas(run, ANSWERS), "report_answers")
     state = outcome(F.col("status"), F.col("payload"))
     answers = answers.withColumn("outcome", state).withColumn("message", F.when(F.col("outcome") == "error", json_error_message(F.col("payload"))))
     return requests.select("client", "report", "day", "url").join(answers, "url", "left").select(
