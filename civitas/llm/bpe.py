@@ -128,10 +128,11 @@ class PieceEncoder:
         parts = self.special_split.split(text)
         return [word for part in parts for word in ([part] if part in self.special else self._split(part))]
 
-    def encode_batch(self, texts: Iterable[str | None]) -> Iterator[tuple[memoryview, memoryview]]:
+    def encode_batch(self, texts: Iterable[str | None], decode: bool = True) -> Iterator[tuple[memoryview, memoryview]]:
         """For each text, its ids as little-endian 32-bit integers and the decoded text in UTF-8.
 
-        Decoding joins the tokens with spaces, special tokens included. Null is empty text.
+        Decoding joins the tokens with spaces, special tokens included. Without ``decode`` the
+        decoded texts are not built and come back empty. Null is empty text.
         Each distinct word of the batch is looked up once; the words' results are then laid
         side by side in the order of the text, from which each text takes its stretch.
         """
@@ -148,11 +149,11 @@ class PieceEncoder:
         self._learn([word for word in distinct if word not in self.ids])
         ends = np.concatenate([[0], np.cumsum(lengths)])
         streams = []
-        for known, kind in ((self.ids, pa.large_binary()), (self.decoded, pa.large_string())):
+        for known, kind in ((self.ids, pa.large_binary()), (self.decoded, pa.large_string()))[: 1 + decode]:
             laid = pa.array([known[word] for word in distinct], kind).take(places.indices)
             offsets = np.frombuffer(laid.buffers()[1], np.int64, len(laid) + 1) if len(laid) else np.zeros(1, np.int64)
             streams.append((memoryview(laid.buffers()[2] or b""), offsets[ends].tolist()))
-        (ids, at), (decoded, begin) = streams
+        (ids, at), (decoded, begin) = streams if decode else (streams[0], (memoryview(b""), [0] * len(ends)))
         for i in range(len(lengths)):
             yield ids[at[i] : at[i + 1]], decoded[begin[i] : max(begin[i], begin[i + 1] - 1)]
 
@@ -163,36 +164,54 @@ def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json")
         return file.read()
 
 
-def encoded(spark: SparkSession, definition: str, digests_only: bool = False):
-    """A column function from texts to their ids.
+def digests(spark: SparkSession, definition: str):
+    """A column function from texts to ``n_tokens`` and two SHA-256 digests.
 
-    Returns a struct of ``n_tokens`` and either ``ids`` (array of int), or
-    with ``digests_only`` two SHA-256 digests: ``ids_sha256`` over the ids as little-endian
-    unsigned 32-bit integers, ``decoded_sha256`` over the decoded text in UTF-8.
+    ``ids_sha256`` is over the ids as little-endian unsigned 32-bit integers and
+    ``decoded_sha256`` over the decoded text in UTF-8.
     """
     shared = spark.sparkContext.broadcast(definition)
     encoders: list[PieceEncoder] = []
-    kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests_only else "n_tokens long, ids array<int>"
 
-    @F.pandas_udf(kind)
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def encode(texts: pd.Series) -> pd.DataFrame:
         if not encoders:
             encoders.append(PieceEncoder(shared.value))
         rows = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             for ids, decoded in encoders[0].encode_batch(texts.iloc[start : start + TEXTS_AT_ONCE]):
-                if digests_only:
-                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-                else:
-                    rows.append((len(ids) // 4, np.frombuffer(ids, "<u4").astype(np.int32)))
-        return pd.DataFrame(rows, columns=[field.split()[0] for field in kind.split(", ")])
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return encode
 
 
+def token_ids(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` of every document (``doc_id``, ``text``).
+
+    Texts are encoded and handed on a few at a time, so that a task's memory does not grow
+    with the number of its texts. Null and empty texts have no ids; repeated rows are encoded
+    like any other.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                found = [np.frombuffer(ids, "<i4") for ids, _ in encoder.encode_batch(some["text"].to_pylist(), decode=False)]
+                sizes = np.array([len(ids) for ids in found], np.int64)
+                ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(np.concatenate(found), pa.int32()))
+                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(sizes), ids], ["doc_id", "n_tokens", "ids"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, n_tokens long, ids array<int>")
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every document."""
-    found = docs.select("doc_id", encoded(spark, definition, digests_only=True)(F.col("text")).alias("found"))
+    found = docs.select("doc_id", digests(spark, definition)(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
 
 
@@ -203,5 +222,4 @@ def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids: ``doc_id``, ``n_tokens`` and ``ids``, ready for training."""
-    found = docs.select("doc_id", encoded(spark, read_definition())(F.col("text")).alias("found"))
-    return found.select("doc_id", "found.n_tokens", "found.ids")
+    return token_ids(docs, read_definition())

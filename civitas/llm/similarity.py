@@ -301,6 +301,18 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group of near duplicates, with its columns as they came.
+
+    The one with the smallest id stays. Different texts that share an id are documents of
+    their own: they are grouped under negative numbers made from id and text, and so stay
+    before others. Rows that are equal in id and text stay once, and so do rows without an id.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    ids = stored(ids.select(F.col("doc_id").alias("repeated_id")), "repeated_ids")
+    repeated = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    own_key = -1 - F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    again = docs.join(ids, repeated, "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("near_duplicate_key", own_key)
+    keyed = docs.join(ids, repeated, "left_anti").withColumn("near_duplicate_key", F.col("doc_id").cast("long")).unionByName(again)
+    groups = near_duplicates(keyed.select(F.col("near_duplicate_key").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
+    return keyed.join(copies, F.col("near_duplicate_key") == F.col("copy"), "left_anti").drop("near_duplicate_key")
