@@ -74,9 +74,14 @@ def stored_nodes(spark: SparkSession, fetches: DataFrame) -> DataFrame:
 
 
 def _value(sources: list[list[str]]) -> Column:
-    """The entry's value under the first of ``sources`` (lists of keys) that has one, as text."""
+    """The entry's value under the first of ``sources`` (lists of keys) that has one, as text.
+
+    ``texts`` holds the values of the entry's own keys; deeper ones are read from ``entry``.
+    """
 
     def at(keys: list[str]) -> Column:
+        if len(keys) == 1:
+            return F.col("texts")[keys[0]]
         value = F.col("entry")
         for key in keys:
             value = value.try_cast("map<string,variant>")[key]
@@ -91,7 +96,8 @@ def wide_report_tables(nodes: DataFrame) -> dict[str, DataFrame]:
     Column names are lower-cased; keys of nested objects are dotted paths. Names and widened
     types come from the rows given (collected as metadata), in alphabetical order.
     """
-    rows = entries_of(nodes)
+    texts = F.expr("transform_values(try_cast(entry AS map<string,variant>), (k, v) -> CAST(v AS STRING))")
+    rows = entries_of(nodes).withColumn("texts", texts)
     schema: dict[str, list] = {}
     for column in node_columns(nodes.where("is_latest")).collect():
         schema.setdefault(column.report, []).append(column)
