@@ -58,3 +58,26 @@ def test_participatory_spaces_one_placeholder_per_tenant(spark):
     )
     got = sorted((r.client, r.type, r.id) for r in T.participatory_spaces(spaces).collect())
     assert got == [("a", "assembly", 3), ("a", "initiatives", 0), ("b", "x", 1)]
+
+
+def test_budgets_and_projects_take_the_title_of_their_space(spark):
+    # Made-up budgets: one padded, one of an unknown component, one without a component.
+    components = spark.createDataFrame(
+        [("t", 1, "Parks"), ("u", 1, "Roads")], "client string, id long, ps_title string"
+    )
+    budgets = spark.createDataFrame(
+        [("t", 5, " Trees ", 1, 900), ("u", 5, "Lamps", 1, None), ("t", 6, "Lost", 99, 10), ("t", 7, "Free", None, 20)],
+        "client string, id long, title string, decidim_component_id long, total_budget long",
+    )
+    assert sorted(map(tuple, T.budgets(budgets, components).collect()), key=str) == [
+        ("t", "Parks", 5, "Trees", 900), ("t", None, 6, "Lost", 10), ("t", None, 7, "Free", 20), ("u", "Roads", 5, "Lamps", None),
+    ]
+    projects = spark.createDataFrame(
+        [("t", 1, "Oak", 300, True, 5, " Trees ", "green, shade", "http://x.example.test/1", 1), ("u", 1, "LED", None, None, None, "Lamps", None, "http://x.example.test/2", 1)],
+        "client string, id long, title string, project_amount long, is_selected boolean, budget_id long, budget_title string, "
+        "categories string, project_url string, decidim_component_id long",
+    )
+    assert sorted(map(tuple, T.budget_projects(projects, components).collect()), key=str) == [
+        ("t", "Parks", 1, "Oak", 300, True, 5, "Trees", "green, shade", "http://x.example.test/1"),
+        ("u", "Roads", 1, "LED", None, None, None, "Lamps", None, "http://x.example.test/2"),
+    ]
