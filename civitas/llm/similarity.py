@@ -11,8 +11,10 @@ union; groups are the connected components. Links are searched as an exact prefi
 3. Shingles of few texts yield all pairs of them. For a shingle of many texts, every text is
    first paired with the one in which the shingle comes earliest and with its neighbours in
    that order. Candidates are compared by their whole sets.
-4. Texts of such a shingle that are still in different groups are then paired as well, so no
-   link is lost, while a large group of copies never yields all of its pairs.
+4. Texts of such a shingle that are still in different groups are measured against one text
+   at the centre of its largest group. Two of them can only be linked if they share a rare
+   shingle that the centre lacks, or if both lie almost wholly inside the centre. Such pairs
+   are compared as well, so no link is lost, while large groups never yield all their pairs.
 """
 
 from __future__ import annotations
@@ -90,15 +92,20 @@ def frequent_shingles(documents: DataFrame, most: int = 200_000) -> pd.Series:
     return found.orderBy(F.desc("n"), "shingle").limit(most).toPandas().set_index("shingle")["n"].sort_index()
 
 
-def choose_prefix(found: np.ndarray, frequency: pd.Series) -> tuple[np.ndarray, int]:
-    """The prefix of a set, rare shingles first, and how many shared ones it asks for."""
-    size = len(found)
+def rare_first(found: np.ndarray, frequency: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The places of shingles from the rarest to the most frequent, and their estimated counts."""
     known, counts = frequency.index.to_numpy(), frequency.to_numpy()
-    others = np.zeros(size, np.int64)
+    others = np.zeros(len(found), np.int64)
     if len(known):
         at = np.minimum(np.searchsorted(known, found), len(known) - 1)
         others = np.where(known[at] == found, counts[at], 0)
-    order = np.lexsort((found, others))
+    return np.lexsort((found, others)), others
+
+
+def choose_prefix(found: np.ndarray, frequency: pd.Series) -> tuple[np.ndarray, int]:
+    """The prefix of a set, rare shingles first, and how many shared ones it asks for."""
+    size = len(found)
+    order, others = rare_first(found, frequency)
     shortest = size - (4 * size + 4) // 5 + 1
     extensions = np.arange(1, max(1, min(LONGEST_EXTENSION, size // 10)) + 1)
     met = np.cumsum(others[order])[shortest + extensions - 2]
@@ -163,7 +170,8 @@ def near_pairs(postings: DataFrame) -> DataFrame:
             needed, asked = shared_shingles(a[:, 2], b[:, 2]), np.minimum(a[:, 4], b[:, 4])
             possible = np.minimum(a[:, 2], b[:, 2]) >= needed
             counts = possible & (a[:, 3] < a[:, 2] - needed + asked) & (b[:, 3] < b[:, 2] - needed + asked)
-            keep = (counts | crowded) & (a[:, 1] != b[:, 1])
+            counts &= a[:, 1] != b[:, 1]
+            keep = counts | crowded
             yield pd.DataFrame(
                 {
                     "x": np.minimum(a[:, 1], b[:, 1])[keep],
@@ -203,18 +211,22 @@ def maybe_among(ids: DataFrame, column: str, slots: int = 1 << 23):
     return is_set(slot)
 
 
-def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs ``x``, ``y`` whose whole shingle sets are similar enough."""
-    nodes = stored(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), "candidates")
-    documents = documents.where(maybe_among(nodes, "doc_id"))
+def shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The shingle sets (``node``, ``found``) of the documents whose id is among ``nodes`` (``doc_id``)."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["doc_id"], "found": [shingle_set(words) for words in batch["words"]]})
 
-    found = stored(_hashed(documents.join(nodes, "doc_id", "left_semi")).mapInPandas(sets, "node long, found array<long>"), "shingle_sets")
-    compared = pairs.join(found.select(F.col("node").alias("x"), F.col("found").alias("left")), "x")
-    compared = compared.join(found.select(F.col("node").alias("y"), F.col("found").alias("right")), "y")
+    nodes = stored(nodes.distinct(), "candidates")
+    chosen = documents.where(maybe_among(nodes, "doc_id")).join(nodes, "doc_id", "left_semi")
+    return stored(_hashed(chosen).mapInPandas(sets, "node long, found array<long>"), "shingle_sets")
+
+
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs ``x``, ``y`` whose whole shingle sets are similar enough."""
+    compared = pairs.join(sets.select(F.col("node").alias("x"), F.col("found").alias("left")), "x")
+    compared = compared.join(sets.select(F.col("node").alias("y"), F.col("found").alias("right")), "y")
     both = F.size(F.array_intersect("left", "right"))
     return compared.where(100 * both >= 80 * (F.size("left") + F.size("right") - both)).select("x", "y").distinct()
 
@@ -240,33 +252,64 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(lower.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id"))
+
+
 def _enough(pairs: DataFrame) -> DataFrame:
     shared = pairs.groupBy("x", "y").agg(F.sum(F.col("counts").cast("int")).alias("shared"), F.min("asked").alias("asked"))
     return shared.where("shared >= asked").select("x", "y")
 
 
-def remaining_pairs(postings: DataFrame, met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidates among the nodes of crowded shingles that are still in different groups.
+def crowded_members(nodes: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes of crowded shingles whose nodes are in several groups, with a centre to measure from.
 
-    Per shingle, the nodes outside its largest group are paired with all nodes of other groups.
+    The centre belongs to the shingle's largest group, ``main``, and is the node of that group
+    with the most crowded shingles, which is the one with the fewest changes of its own.
+    Returns ``centre``, ``main``, ``node`` and the node's ``component``.
     """
-    crowded = met.where("crowded is not null").select(F.col("crowded").alias("shingle")).distinct()
-    placed = postings.join(crowded, "shingle").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stored(placed.select("shingle", "node", "n", "place", "asked", "component"), "crowded_shingles")
+    postings = nodes.select("node", F.explode("prefix").alias("shingle")).where(maybe_among(crowded, "shingle"))
+    placed = postings.join(crowded, "shingle").join(groups, "node", "left")
+    placed = stored(placed.select("shingle", "node", F.coalesce("component", "node").alias("component")), "crowded_postings")
     sizes = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    open_ones = placed.join(largest.select("shingle", F.col("top.component").alias("main")), "shingle")
-    a, b = open_ones.where("component <> main").alias("a"), open_ones.alias("b")
-    needed = "((4 * (a.n + b.n) + 8) div 9)"
-    asked = "least(a.asked, b.asked)"
-    pairs = a.join(
-        b,
-        F.expr(
-            f"a.shingle = b.shingle and a.component <> b.component and (b.component = b.main or a.node < b.node) and least(a.n, b.n) >= {needed}"
-            f" and a.place < a.n - {needed} + {asked} and b.place < b.n - {needed} + {asked}"
-        ),
-    )
-    return pairs.select(F.expr("least(a.node, b.node) x"), F.expr("greatest(a.node, b.node) y"), F.lit(True).alias("counts"), F.expr(f"{asked} asked"))
+    common = placed.groupBy("component", "node").agg(F.count(F.lit(1)).alias("size"))
+    centres = common.groupBy(F.col("component").alias("main")).agg(F.expr("max_by(node, struct(size, -node))").alias("centre"))
+    members = placed.join(largest.select("shingle", F.col("top.component").alias("main")), "shingle").select("main", "node", "component").distinct()
+    return stored(members.join(centres, "main"), "crowded_members")
+
+
+def remaining_pairs(members: DataFrame, sets: DataFrame, frequency: pd.Series) -> DataFrame:
+    """The pairs of ``members`` in different groups that may be linked: ``x``, ``y``.
+
+    A set consists of shingles that its centre has too (``kept``) and of others (``added``).
+    Linked sets share at least 80 % of either. So they share one of the first fifth of their
+    added shingles, rare ones first, unless the centre has 80 % of both. In that case all that
+    they don't share must fit into a ninth of their sizes.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    @F.pandas_udf("array<long>")
+    def first_added(added: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([found[rare_first(found, shared.value)[0][:length]] for found, length in zip(added, lengths)], dtype=object)
+
+    centres = sets.join(members.select(F.col("centre").alias("node")).distinct(), "node", "left_semi")
+    centres = centres.groupBy(F.col("node").alias("centre")).agg(F.min("found").alias("base"))
+    measured = members.join(sets, "node").join(centres, "centre")
+    measured = measured.select("centre", "main", "node", "component", F.size("found").alias("n"), F.size("base").alias("m"), F.array_except("found", "base").alias("others"))
+    measured = measured.withColumn("added", F.size("others")).withColumn("kept", F.expr("n - added")).withColumn("missing", F.expr("m - kept"))
+    measured = stored(measured.withColumn("others", first_added("others", F.expr("n - (4 * n + 4) div 5 + 1"))), "measured_members")
+
+    different = "a.centre = b.centre and a.component <> a.main and a.component <> b.component and (b.component = b.main or a.node < b.node)"
+    needed = "(4 * (a.n + b.n) + 8) div 9"
+    postings = measured.select("*", F.posexplode("others").alias("place", "shingle")).drop("others")
+    reachable = f"least(a.kept, b.kept) + least(a.added - a.place, b.added - b.place) >= {needed}"
+    sharing = postings.alias("a").join(postings.alias("b"), F.expr(f"a.shingle = b.shingle and {different} and {reachable}"))
+    inside = measured.drop("others").where("5 * kept >= 4 * n")
+    close = "9 * (a.added + b.added + abs(a.missing - b.missing)) <= a.n + b.n"
+    covered = inside.alias("a").join(inside.alias("b"), F.expr(f"{different} and {close}"))
+    pair = [F.expr("least(a.node, b.node) x"), F.expr("greatest(a.node, b.node) y")]
+    return sharing.select(*pair).unionByName(covered.select(*pair)).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -277,20 +320,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nothing. Rows that repeat an id count as one document with several texts.
     """
     documents = documents.select("doc_id", "text")
-    prefixes = stored(document_prefixes(documents, frequent_shingles(documents)), "shingle_prefixes")
-    same = prefixes.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    nodes = prefixes.where("n > 0").join(same, ["digest"]).where("doc_id = node").dropDuplicates(["digest"])
-    postings = nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))
-    met = stored(near_pairs(postings), "near_pairs")
-    compared = stored(_enough(met), "compared_pairs")
-    links = stored(linked(documents, compared), "near_links")
-    repeated_ids = prefixes.where("n > 0").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
-    groups = components(links)
-    rest = remaining_pairs(postings, met, groups).unionByName(met.where("counts").select("x", "y", "counts", "asked"))
-    rest = stored(_enough(rest).join(compared, ["x", "y"], "left_anti"), "remaining_pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(linked(documents, rest))
-    groups = components(links.unionByName(repeated_ids))
+    frequency = frequent_shingles(documents)
+    prefixes = stored(document_prefixes(documents, frequency).withColumn("row", F.monotonically_increasing_id()), "shingle_prefixes")
+    same = prefixes.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    same = stored(same.select("digest", F.col("first.doc_id").alias("node"), F.col("first.row").alias("row")), "distinct_sets")
+    nodes = prefixes.join(same.select("row"), "row", "left_semi").select(F.col("doc_id").alias("node"), "n", "asked", "prefix")
+    nodes = stored(nodes, "distinct_prefixes")
+    met = stored(near_pairs(nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))), "near_pairs")
+    compared = stored(_enough(met.where("counts")), "compared_pairs")
+    links = stored(linked(compared, shingle_sets(documents, _ends(compared))), "near_links")
+    copies = prefixes.where("n > 0").select("doc_id", "digest").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
+    crowded = stored(met.where("crowded is not null").select(F.col("crowded").alias("shingle")).distinct(), "crowded_shingles")
+    if not crowded.isEmpty():
+        members = crowded_members(nodes, crowded, components(links))
+        sets = shingle_sets(documents, _ends(members.select("node", "centre")))
+        rest = stored(remaining_pairs(members, sets, frequency).join(compared, ["x", "y"], "left_anti"), "remaining_pairs")
+        links = links.unionByName(linked(rest, sets))
+    groups = components(links.unionByName(copies))
     found = prefixes.select("doc_id", F.col("n").alias("n_shingles")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -34,19 +34,51 @@ def documents(spark, rows):
     return spark.createDataFrame([(i, t, "en", 1.0) for i, t in rows], "doc_id long, text string, lang string, score double")
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
+def groups_by_all_pairs(texts):
+    """Set size and smallest linked id of each text, from comparing every pair."""
     sets = {}
     for i, text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[i] = {tuple(found[j : j + 5]) for j in range(max(1, len(found) - 4))} if found else set()
+    links = {i: {i} for i in sets}
+    for a, b in combinations(sets, 2):
+        both = len(sets[a] & sets[b])
+        if both and 100 * both >= 80 * len(sets[a] | sets[b]):
+            links[a].add(b)
+            links[b].add(a)
     group = {i: i for i in sets}
     for _ in sets:
-        for a, b in combinations(sets, 2):
-            both = len(sets[a] & sets[b])
-            if both and 100 * both >= 80 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.near_duplicates(documents(spark, texts)).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
+        group = {i: min(group[j] for j in links[i]) for i in sets}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def near_duplicate_groups(spark, texts):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.near_duplicates(documents(spark, texts)).collect()}
+
+
+def test_near_duplicates_equal_all_pairs(spark, texts):
+    assert near_duplicate_groups(spark, texts) == groups_by_all_pairs(texts)
+
+
+def test_links_among_many_texts_with_common_passages_are_found(spark):
+    """Loose variants of one text, pairs of them alike, excerpts, and texts that share one line."""
+    chosen = random.Random(11)
+
+    def edited(base, edits):
+        out = list(base)
+        for _ in range(edits):
+            out[chosen.randrange(len(out))] = f"edit{chosen.randrange(10**6)}"
+        return out
+
+    base, line = [f"base{i}" for i in range(150)], [f"line{i}" for i in range(40)]
+    found = [edited(base, chosen.randrange(1, 7)) for _ in range(60)]
+    found += [edited(variant, 1) for variant in found[:20]]
+    found += [base[start : start + size] for start in (0, 3, 20) for size in (60, 64, 90, 100, 128)]
+    found += [[*words(chosen.randrange(1, 14)), *line] for _ in range(30)]
+    found += [[*line, *base[:40], *words(chosen.randrange(1, 9))] for _ in range(15)]
+    chosen.shuffle(found)
+    rows = [(i, " ".join(text)) for i, text in enumerate(found)]
+    assert near_duplicate_groups(spark, rows) == groups_by_all_pairs(rows)
 
 
 def test_contamination_equals_brute_force(spark, texts):
