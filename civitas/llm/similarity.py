@@ -324,12 +324,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     prefixes = stored(document_prefixes(documents, frequency).withColumn("row", F.monotonically_increasing_id()), "shingle_prefixes")
     same = prefixes.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     same = stored(same.select("digest", F.col("first.doc_id").alias("node"), F.col("first.row").alias("row")), "distinct_sets")
-    nodes = prefixes.join(same.select("row"), "row", "left_semi").select(F.col("doc_id").alias("node"), "n", "asked", "prefix")
-    nodes = stored(nodes, "distinct_prefixes")
+    filled = prefixes.where("n > 0")
+    repeated = stored(filled.select("row").join(same.select("row"), "row", "left_anti"), "repeated_sets")
+    may_repeat = maybe_among(repeated, "row")
+    nodes = filled.where(~may_repeat).unionByName(filled.where(may_repeat).join(repeated, "row", "left_anti"))
+    nodes = nodes.select(F.col("doc_id").alias("node"), "n", "asked", "prefix")
     met = stored(near_pairs(nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))), "near_pairs")
     compared = stored(_enough(met.where("counts")), "compared_pairs")
     links = stored(linked(compared, shingle_sets(documents, _ends(compared))), "near_links")
-    copies = prefixes.where("n > 0").select("doc_id", "digest").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
+    copies = filled.select("doc_id", "digest").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
     crowded = stored(met.where("crowded is not null").select(F.col("crowded").alias("shingle")).distinct(), "crowded_shingles")
     if not crowded.isEmpty():
         members = crowded_members(nodes, crowded, components(links))
