@@ -2,8 +2,8 @@
 
 A page becomes a tree of its block elements. Boosted regression trees judge each element
 from its text and link density, attribute names, depth and siblings. They learn from pages
-that mark their parts with elements such as ``article`` or ``footer``, and then judge pages
-with or without such marks. Choices are made for the whole tree at once: text is kept where
+that mark their parts with elements such as ``article`` or ``footer``. Pages that name no
+content are judged by trees that learned from the same pages with all names hidden. Choices are made for the whole tree at once: text is kept where
 an element is entered as content, until an element inside is cut as something else. Nothing
 below a cut comes back, so an ancestor and a descendant can't contradict each other.
 """
@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)([^>]*)>|<[!?][^>]*>", re.S | re.I)
+from civitas.llm.text import TAG_REST
+
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)" + TAG_REST + r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 BLOCKS = frozenset(
     "html body address article aside blockquote dd div dl dt figure figcaption footer form h1 h2 h3 h4 h5 h6 header li main nav ol p pre section table tbody thead tr td th ul fieldset dialog".split()
 )
@@ -187,6 +189,31 @@ class BoostedTrees:
         return made
 
 
+@dataclass
+class ContentModel:
+    """Trees for pages that name their content, and trees that know the structure alone."""
+
+    named: BoostedTrees
+    structural: BoostedTrees
+
+    @classmethod
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> ContentModel:
+        return cls(BoostedTrees.fit(x, y), BoostedTrees.fit(x[:, : -len(HINTS)], y))
+
+    def log_odds(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+        """For each element of each page (``features``), whether it is content."""
+        out: list[np.ndarray] = [np.empty(0)] * len(pages)
+        names_content = [bool(x[:, -len(HINTS)].any()) for x in pages]
+        for named, trees in ((True, self.named), (False, self.structural)):
+            places = [i for i, found in enumerate(names_content) if found == named]
+            if places:
+                x = np.concatenate([pages[i] for i in places])
+                odds = trees.log_odds(x if named else x[:, : -len(HINTS)])
+                for i, part in zip(places, np.split(odds, np.cumsum([len(pages[i]) for i in places])[:-1])):
+                    out[i] = part
+        return out
+
+
 def decode(elements: list[Element], blocks: list[tuple[int, str]], log_odds: np.ndarray) -> str:
     """The kept blocks' text, joined by empty lines; see the module's description."""
     n = len(elements)
@@ -207,7 +234,7 @@ def decode(elements: list[Element], blocks: list[tuple[int, str]], log_odds: np.
     return "\n\n".join(text for at, text in blocks if state[at] == "in")
 
 
-def fit_content_model(pages: DataFrame, most: int = 500) -> BoostedTrees:
+def fit_content_model(pages: DataFrame, most: int = 500) -> ContentModel:
     """Fit on the marked parts of about ``most`` pages (``page_id``, ``html``), chosen by hash.
 
     Without any marked page, all text counts as content.
@@ -226,10 +253,11 @@ def fit_content_model(pages: DataFrame, most: int = 500) -> BoostedTrees:
                     yield pd.DataFrame({"x": list(features(elements, blocks)[known]), "y": marks[known]})
 
     found = chosen.select("html").mapInPandas(rows, "x array<double>, y int").toPandas()
-    return BoostedTrees.fit(np.array(found["x"].tolist(), float), found["y"].to_numpy(float))
+    x = np.array(found["x"].tolist(), float).reshape(len(found), -1 if len(found) else len(HINTS))
+    return ContentModel.fit(x, found["y"].to_numpy(float))
 
 
-def main_text(spark: SparkSession, model: BoostedTrees):
+def main_text(spark: SparkSession, model: ContentModel):
     """A column function from pages to their main text; null and empty pages have none."""
     shared = spark.sparkContext.broadcast(model)
 
@@ -238,9 +266,8 @@ def main_text(spark: SparkSession, model: BoostedTrees):
         out = []
         for start in range(0, len(pages), 500):
             parsed = [parse(page) for page in pages.iloc[start : start + 500]]
-            log_odds = shared.value.log_odds(np.concatenate([features(*page) for page in parsed]))
-            ends = np.cumsum([len(elements) for elements, _ in parsed])
-            out += [decode(*page, odds) for page, odds in zip(parsed, np.split(log_odds, ends[:-1]))]
+            log_odds = shared.value.log_odds([features(*page) for page in parsed])
+            out += [decode(*page, odds) for page, odds in zip(parsed, log_odds)]
         return pd.Series(out, dtype=object)
 
     return extract

@@ -42,7 +42,7 @@ def ngram_histogram(text: str | None) -> np.ndarray:
     words, so memory stays bounded.
     """
     total = np.zeros(BUCKETS, np.int64)
-    words = LETTERS.findall(text.lower()) if text else []
+    words = LETTERS.findall(text.lower()) if text and any(map(str.isalpha, text)) else []
     start = 0
     while start < len(words):
         end = min(len(words), start + CHUNK_CHARS // 8)

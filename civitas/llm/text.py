@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# The rest of an HTML tag after its name. Quoted values may hold ">"; an unclosed tag runs to the end.
+TAG_REST = r"""((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)"""
 
 
 def lower_ascii(text: Column) -> Column:

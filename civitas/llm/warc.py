@@ -18,10 +18,12 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from civitas.llm.text import TAG_REST
+
 # The head itself isn't cut out: its end tag may be missing, and only these elements of it hold text.
 UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(title|script|style|template|noscript)(?=[\s/>]).*?(?:</\1\s*>|$)", re.S | re.I)
-BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
+BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b" + TAG_REST, re.I)
+TAG = re.compile(r"</?[a-z!?]" + TAG_REST, re.I)
 RECORD = "record_id string, record_type string, refers_to string, headers map<string,string>, block string"
 
 

@@ -130,7 +130,7 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_languages(labelled)
     assert language.decode(model, language.ngram_histogram("NICHT schön!"))[0] == "de"
-    assert language.decode(model, language.ngram_histogram("12 %"))[0] == language.decode(model, language.ngram_histogram(None))[0] == "und"
+    assert language.decode(model, language.ngram_histogram("12 % ½ ②"))[0] == language.decode(model, language.ngram_histogram(None))[0] == "und"
     assert language.fit_languages(labelled.limit(0)).languages == []
     marked = spark.createDataFrame([(i, f"{t} grumblefoo" if i % 3 == 0 else t, int(i % 3 == 0)) for i, t, _ in rows], "doc_id long, text string, toxic int")
     tried = ["the grumblefoo thing", "the thing", "", None]
@@ -197,6 +197,34 @@ def test_main_text_leaves_out_what_is_cut():
     assert extraction.decode(*extraction.parse(None), np.zeros(1)) == ""
 
 
+def test_main_text_is_found_by_structure_when_nothing_is_named(spark):
+    """Learns from pages with marks; the judged pages have the same parts in plain elements."""
+
+    def page(marked):
+        paragraphs = [" ".join(words(RANDOM.randrange(25, 60))) + "." for _ in range(RANDOM.randrange(3, 9))]
+        menu = "".join(f"<li><a href=x>{word}</a></li>" for word in words(RANDOM.randrange(5, 12)))
+        nav, article, footer = ("nav", "article", "footer") if marked else ("div", "div", "div")
+        text = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        return f"<body><{nav}><ul>{menu}</ul></{nav}><{article}>{text}</{article}><{footer}><p><a>Terms</a> <a>Help</a></p></{footer}></body>", "\n\n".join(paragraphs)
+
+    learned = spark.createDataFrame([(i, page(True)[0]) for i in range(60)], "page_id long, html string")
+    model = extraction.fit_content_model(learned)
+    judged = [page(False) for _ in range(20)] + [page(True) for _ in range(5)] + [(None, ""), ("", "")]
+    rows = spark.createDataFrame([(html, text) for html, text in judged + judged[:2]], "html string, expected string")
+    found = rows.select("expected", extraction.main_text(spark, model)("html").alias("text")).collect()
+    assert [r.text for r in found] == [r.expected for r in found]
+    nothing = extraction.fit_content_model(learned.limit(0))
+    assert learned.limit(1).select(extraction.main_text(spark, nothing)("html").alias("text")).first().text
+
+
+def test_quoted_and_unclosed_tags():
+    assert extraction.parse('<img alt="a > b" src=x>Hello<p title=5">x')[1] == [(0, "Hello"), (1, "x")]
+    assert warc.plain_text("<p title='a > b'>Hello</p>") == "Hello"
+    for start in ("<a ", '<a b="', "<! "):
+        assert extraction.parse("Before" + start * 300_000)[1] == [(0, "Before")]
+        assert warc.plain_text("Before" + start * 300_000) == "Before"
+
+
 def test_archive_records_refer_to_their_response(spark):
     rows = [("<urn:a>", "http://x", "2025-01-01T00:00:00Z", 200, {"Server": "s"}, "<p>A &lt; b</p><script>x</script>"), ("<urn:b>", None, None, None, None, None)]
     responses = spark.createDataFrame(rows, "record_id string, target_uri string, date string, status int, http_headers map<string,string>, payload string")
