@@ -10,11 +10,15 @@ union; groups are the connected components. Links are searched as an exact prefi
    with the least estimated cost of comparing.
 3. Shingles of few texts yield all pairs of them. For a shingle of many texts, every text is
    first paired with the one in which the shingle comes earliest and with its neighbours in
-   that order. Candidates are compared by their whole sets.
-4. Texts of such a shingle that are still in different groups are measured against one text
-   at the centre of its largest group. Two of them can only be linked if they share a rare
-   shingle that the centre lacks, or if both lie almost wholly inside the centre. Such pairs
-   are compared as well, so no link is lost, while large groups never yield all their pairs.
+   that order.
+4. A small sketch of each set tells how many shingles two sets differ in at least. It rules
+   out most candidates. The others are compared by their whole sets, first one pair a text,
+   then those whose texts are still in different groups.
+5. Texts of a shingle of many texts that are still in different groups are compared pair by
+   pair by their sketches. If they are too many for that, they are measured against one text
+   at the centre of the largest group. Two of them can only be linked if they share a rare
+   shingle that the centre lacks, or if both lie almost wholly inside the centre. Either way
+   no link is lost, while large groups never yield all their pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ LONGEST_EXTENSION = 8
 COMPARING_COST = 50
 COUNTED_AT_ONCE = 4_000_000
 LEAST_LOCAL_COUNT = 4
+MET_AT_ONCE = 4_000
 POWERS = np.array([6364136223846793005, 1442695040888963407, 3202034522624059733, 3935559000370003845, 2862933555777941757], np.uint64)
 
 
@@ -43,6 +48,12 @@ def shared_shingles(left, right):
     return (4 * (left + right) + 8) // 9
 
 
+def similar(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two sets share at least 80 % of their union."""
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= 80 * (len(left) + len(right) - both)
+
+
 def shingle_set(word_hashes: np.ndarray) -> np.ndarray:
     """The sorted distinct shingles of a text; one for the whole text if it is shorter."""
     words = word_hashes.astype(np.int64).view(np.uint64)
@@ -57,9 +68,29 @@ def shingle_set(word_hashes: np.ndarray) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
-def _hashed(documents: DataFrame) -> DataFrame:
+def parity_sketch(found: np.ndarray) -> bytes:
+    """Whether each slot holds an odd number of the set's shingles, as bits.
+
+    There are at least as many slots as shingles, by a power of two.
+    """
+    slots = max(64, 1 << (len(found) - 1).bit_length())
+    return np.packbits(np.bincount(found & (slots - 1), minlength=slots).astype(np.uint8) & 1).tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch as it would be with only ``size`` bytes, in 64-bit numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def may_link(left: np.ndarray, right: np.ndarray, n, m):
+    """Whether sets of ``n`` and ``m`` shingles may be linked; each odd slot of the two sketches is a difference."""
+    differences = np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int64)
+    return differences <= n + m - 2 * shared_shingles(n, m)
+
+
+def _hashed(documents: DataFrame, *kept: str) -> DataFrame:
     words = words_between(lower_ascii(F.col("text")), WHITE_SPACE)
-    return documents.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    return documents.select("doc_id", *kept, F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
 def frequent_shingles(documents: DataFrame, most: int = 200_000) -> pd.Series:
@@ -114,7 +145,7 @@ def choose_prefix(found: np.ndarray, frequency: pd.Series) -> tuple[np.ndarray,
 
 
 def document_prefixes(documents: DataFrame, frequency: pd.Series) -> DataFrame:
-    """``doc_id``, ``n`` (size of the set), ``digest`` of the set, ``prefix`` and ``asked``."""
+    """``doc_id``, ``n`` (size of the set), ``digest`` and ``sketch`` of the set, ``prefix`` and ``asked``."""
     shared = documents.sparkSession.sparkContext.broadcast(frequency)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,12 +156,12 @@ def document_prefixes(documents: DataFrame, frequency: pd.Series) -> DataFrame:
             for words in batch["words"]:
                 found = shingle_set(words)
                 prefix, asked = choose_prefix(found, shared.value) if len(found) else (found, 1)
-                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), prefix, asked))
-            out = pd.DataFrame(rows, columns=["n", "digest", "prefix", "asked"])
+                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), parity_sketch(found), prefix, asked))
+            out = pd.DataFrame(rows, columns=["n", "digest", "sketch", "prefix", "asked"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return _hashed(documents).mapInPandas(prefixes, "doc_id long, n long, digest binary, prefix array<long>, asked int")
+    return _hashed(documents).mapInPandas(prefixes, "doc_id long, n long, digest binary, sketch binary, prefix array<long>, asked int")
 
 
 def near_pairs(postings: DataFrame) -> DataFrame:
@@ -218,17 +249,67 @@ def shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"node": batch["doc_id"], "found": [shingle_set(words) for words in batch["words"]]})
 
-    nodes = stored(nodes.distinct(), "candidates")
+    nodes = stored(nodes.distinct(), "measured_texts")
     chosen = documents.where(maybe_among(nodes, "doc_id")).join(nodes, "doc_id", "left_semi")
     return stored(_hashed(chosen).mapInPandas(sets, "node long, found array<long>"), "shingle_sets")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``x``, ``y`` whose whole shingle sets are similar enough."""
-    compared = pairs.join(sets.select(F.col("node").alias("x"), F.col("found").alias("left")), "x")
-    compared = compared.join(sets.select(F.col("node").alias("y"), F.col("found").alias("right")), "y")
-    both = F.size(F.array_intersect("left", "right"))
-    return compared.where(100 * both >= 80 * (F.size("left") + F.size("right") - both)).select("x", "y").distinct()
+def possible_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``x``, ``y`` that ``sketches`` (``node``, ``n``, ``sketch``) don't rule out."""
+
+    @F.pandas_udf("boolean")
+    def possible(left: pd.Series, right: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+        found = []
+        for a, b, size, other in zip(left, right, n, m):
+            least = min(len(a), len(b))
+            found.append(bool(may_link(folded(a, least), folded(b, least), size, other)))
+        return pd.Series(found, dtype=bool)
+
+    both = pairs.join(sketches.select(F.col("node").alias("x"), F.col("n").alias("n"), F.col("sketch").alias("left")), "x")
+    both = both.join(sketches.select(F.col("node").alias("y"), F.col("n").alias("m"), F.col("sketch").alias("right")), "y")
+    return both.where(possible("left", "right", "n", "m")).select("x", "y").distinct()
+
+
+def with_hubs(pairs: DataFrame) -> DataFrame:
+    """The pairs ``x``, ``y`` with ``hub``, the one in more pairs, ``node``, the other, and the hub's ``partners``."""
+    partners = _ends(pairs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("partners"))
+    for end in ("x", "y"):
+        pairs = pairs.join(partners.select(F.col("doc_id").alias(end), F.struct("partners", "doc_id").alias(f"{end}_end")), end)
+    hub = F.greatest("x_end", "y_end")
+    return pairs.select("x", "y", hub["doc_id"].alias("hub"), F.least("x_end", "y_end")["doc_id"].alias("node"), hub["partners"].alias("partners"))
+
+
+def linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the pairs ``hub``, ``node`` whose whole shingle sets are similar enough, as ``x``, ``y``.
+
+    The sets of all partners of a hub are sent to where its own set is. Hubs with many
+    partners are sent to several places, each for a part of them.
+    """
+
+    @F.pandas_udf("binary")
+    def shingles(words: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(found).tobytes() for found in words], dtype=object)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, hubs = None, []
+        for batch in batches:
+            links = []
+            for hub, part, node, found in zip(batch["hub"], batch["part"], batch["doc_id"], batch["found"]):
+                if place != (hub, part):
+                    place, hubs = (hub, part), []
+                if node == hub:
+                    hubs += [found] if found not in hubs else []
+                elif any(similar(np.frombuffer(found, np.int64), np.frombuffer(other, np.int64)) for other in hubs):
+                    links.append((min(hub, node), max(hub, node)))
+            yield pd.DataFrame(links, columns=["x", "y"], dtype=np.int64)
+
+    part = F.pmod(F.xxhash64("node"), F.expr(f"partners div {MET_AT_ONCE} + 1"))
+    places = pairs.select("hub", part.alias("part"), F.explode(F.array("hub", "node")).alias("doc_id")).distinct()
+    places = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "part")).alias("places")), "compared_texts")
+    chosen = documents.where(maybe_among(places, "doc_id")).join(places, "doc_id")
+    sets = _hashed(chosen, "places").select("doc_id", "places", shingles("words").alias("found"))
+    sets = sets.select("doc_id", "found", F.inline("places")).repartition("hub", "part")
+    return sets.sortWithinPartitions("hub", "part", F.col("doc_id") != F.col("hub")).mapInPandas(compare, "x long, y long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -279,6 +360,30 @@ def crowded_members(nodes: DataFrame, crowded: DataFrame, groups: DataFrame) ->
     return stored(members.join(centres, "main"), "crowded_members")
 
 
+def pairs_by_sketch(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs of ``members`` with the same ``main``, in different groups, that may be linked: ``x``, ``y``."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("n")
+        node, component, n = (group[name].to_numpy() for name in ("node", "component", "n"))
+        found = group["sketch"].to_numpy()
+        sizes, ends = np.array([len(sketch) for sketch in found]), np.searchsorted(n, 5 * n // 4, "right")
+        left, right = [node[:0]], [node[:0]]
+        for size in np.unique(sizes):
+            begin, end = np.searchsorted(sizes, [size, 2 * size + 1])
+            bits = np.stack([folded(sketch, size) for sketch in found[begin:end]])
+            for i in range(begin, np.searchsorted(sizes, size, "right")):
+                later = slice(i + 1, ends[i])
+                possible = may_link(bits[i - begin], bits[i + 1 - begin : ends[i] - begin], n[i], n[later])
+                met = node[later][possible & (component[later] != component[i])]
+                left.append(np.repeat(node[i], len(met)))
+                right.append(met)
+        a, b = np.concatenate(left), np.concatenate(right)
+        return pd.DataFrame({"x": np.minimum(a, b), "y": np.maximum(a, b)})
+
+    return members.join(sketches, "node").groupBy("main").applyInPandas(compare, "x long, y long").where("x <> y").distinct()
+
+
 def remaining_pairs(members: DataFrame, sets: DataFrame, frequency: pd.Series) -> DataFrame:
     """The pairs of ``members`` in different groups that may be linked: ``x``, ``y``.
 
@@ -330,15 +435,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = filled.where(~may_repeat).unionByName(filled.where(may_repeat).join(repeated, "row", "left_anti"))
     nodes = nodes.select(F.col("doc_id").alias("node"), "n", "asked", "prefix")
     met = stored(near_pairs(nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))), "near_pairs")
-    compared = stored(_enough(met.where("counts")), "compared_pairs")
-    links = stored(linked(compared, shingle_sets(documents, _ends(compared))), "near_links")
-    copies = filled.select("doc_id", "digest").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
+    sketches = filled.select(F.col("doc_id").alias("node"), "n", "sketch")
+    candidates = stored(possible_pairs(_enough(met.where("counts")), sketches), "candidates")
+    nearest = with_hubs(candidates).groupBy("node").agg(F.max(F.struct("partners", "hub", "x", "y")).alias("pair")).select("node", "pair.*")
+    nearest = stored(nearest, "compared_pairs")
+    links = stored(linked(nearest, documents), "near_links")
+    groups = components(links)
+    rest = candidates
+    for end in ("x", "y"):
+        rest = rest.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    rest = rest.where("coalesce(x_group, x) <> coalesce(y_group, y)").select("x", "y")
     crowded = stored(met.where("crowded is not null").select(F.col("crowded").alias("shingle")).distinct(), "crowded_shingles")
     if not crowded.isEmpty():
-        members = crowded_members(nodes, crowded, components(links))
-        sets = shingle_sets(documents, _ends(members.select("node", "centre")))
-        rest = stored(remaining_pairs(members, sets, frequency).join(compared, ["x", "y"], "left_anti"), "remaining_pairs")
-        links = links.unionByName(linked(rest, sets))
+        members = crowded_members(nodes, crowded, groups)
+        many = stored(members.groupBy("main").count().where(F.col("count") > MET_AT_ONCE).select("main"), "large_crowds")
+        rest = rest.unionByName(pairs_by_sketch(members.join(many, "main", "left_anti"), sketches))
+        if not many.isEmpty():
+            members = members.join(many, "main", "left_semi")
+            sets = shingle_sets(documents, _ends(members.select("node", "centre")))
+            rest = rest.unionByName(possible_pairs(remaining_pairs(members, sets, frequency), sketches))
+    rest = stored(rest.distinct().join(nearest, ["x", "y"], "left_anti"), "remaining_pairs")
+    links = links.unionByName(linked(with_hubs(rest), documents))
+    copies = filled.select("doc_id", "digest").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
     groups = components(links.unionByName(copies))
     found = prefixes.select("doc_id", F.col("n").alias("n_shingles")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

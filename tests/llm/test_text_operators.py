@@ -60,6 +60,47 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert near_duplicate_groups(spark, texts) == groups_by_all_pairs(texts)
 
 
+@pytest.mark.parametrize("met_at_once", [similarity.MET_AT_ONCE, 1])
+def test_links_in_small_and_large_crowds_are_found(spark, monkeypatch, met_at_once):
+    """Loose variants of one text, with pairs among them that are alike."""
+    monkeypatch.setattr(similarity, "MET_AT_ONCE", met_at_once)
+    chosen, base = random.Random(3), [f"base{i}" for i in range(150)]
+    found = []
+    for _ in range(40):
+        text = list(base)
+        for place in chosen.sample(range(150), chosen.randrange(1, 7)):
+            text[place] = f"edit{chosen.randrange(10**6)}"
+        found += [text, [*text[:-1], "end"]] if len(found) % 3 else [text]
+    rows = [(i, " ".join(text)) for i, text in enumerate(found)]
+    assert near_duplicate_groups(spark, rows) == groups_by_all_pairs(rows)
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_whole(spark, monkeypatch):
+    compared, linked = [], similarity.linked
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(similarity, "linked", counting)
+    passages = [[f"passage{k}-{i}" for i in range(30)] for k in range(10)]
+    rows = [(i, " ".join([*[f"own{i}-{j}" for j in range(100)], *passages[i % 10]])) for i in range(60)]
+    rows += [(60, f"{rows[0][1]} more")]
+    assert near_duplicate_groups(spark, rows) == groups_by_all_pairs(rows)
+    assert sum(compared) == 1
+
+
+def test_sketches_never_rule_out_linked_sets():
+    chosen = np.random.default_rng(4)
+    for size in (1, 7, 63, 64, 65, 127, 128, 129, 1000):
+        for less in range(size // 5 + 1):
+            whole = np.unique(chosen.integers(-(2**63), 2**63 - 1, size))
+            part = whole[: len(whole) - less]
+            sketches = [similarity.parity_sketch(found) for found in (whole, part)]
+            left, right = (similarity.folded(sketch, min(map(len, sketches))) for sketch in sketches)
+            assert similarity.may_link(left, right, len(whole), len(part)) or not similarity.similar(whole, part)
+
+
 def test_links_among_many_texts_with_common_passages_are_found(spark):
     """Loose variants of one text, pairs of them alike, excerpts, and texts that share one line."""
     chosen = random.Random(11)
