@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.storage import stored
+from civitas.llm.storage import passing_tables, stored
 from civitas.llm.text import alphanumeric_words, row_key
 
 WINDOW = 13
@@ -141,6 +141,8 @@ def run_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that benchmark items don't contaminate, with their columns as they came."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    counted, hits = benchmark_hits(docs.select(_document_key().alias("key"), "text"), benchmark)
-    worst = counted.join(hits, "key").where("20 * n_hit >= n_words").select(F.col("key").alias("contaminated_key")).distinct()
+    with passing_tables(spark):
+        counted, hits = benchmark_hits(docs.select(_document_key().alias("key"), "text"), benchmark)
+        worst = counted.join(hits, "key").where("20 * n_hit >= n_words").select(F.col("key").alias("contaminated_key")).distinct()
+        worst = stored(worst, "contaminated_documents", lasting=True)
     return docs.join(worst, _document_key().eqNullSafe(F.col("contaminated_key")), "left_anti")

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.storage import stored
+from civitas.llm.storage import passing_tables, stored
 from civitas.llm.text import WHITE_SPACE, lower_ascii, words_between
 
 SHINGLE = 5
@@ -424,7 +424,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     id that links lead to. Null and wordless texts have no shingles and are linked with
     nothing. Rows that repeat an id count as one document with several texts.
     """
-    documents = documents.select("doc_id", "text")
+    with passing_tables(documents.sparkSession):
+        return stored(_groups(documents.select("doc_id", "text")), "near_duplicates", lasting=True)
+
+
+def _groups(documents: DataFrame) -> DataFrame:
     frequency = frequent_shingles(documents)
     prefixes = stored(document_prefixes(documents, frequency).withColumn("row", F.monotonically_increasing_id()), "shingle_prefixes")
     same = prefixes.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
@@ -481,5 +485,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     again = docs.join(ids, repeated, "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("near_duplicate_key", own_key)
     keyed = docs.join(ids, repeated, "left_anti").withColumn("near_duplicate_key", F.col("doc_id").cast("long")).unionByName(again)
     groups = near_duplicates(keyed.select(F.col("near_duplicate_key").alias("doc_id"), "text"))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
-    return keyed.join(copies, F.col("near_duplicate_key") == F.col("copy"), "left_anti").drop("near_duplicate_key")
+    copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")), "copies")
+    may_be_copy = maybe_among(copies.withColumnRenamed("copy", "near_duplicate_key"), "near_duplicate_key")
+    others = keyed.where(may_be_copy).join(copies, F.col("near_duplicate_key") == F.col("copy"), "left_anti")
+    return keyed.where(~may_be_copy).unionByName(others).drop("near_duplicate_key")
