@@ -11,8 +11,9 @@ evidence per word and by its two strongest words, so a short insult in a long te
 A logistic curve turns both into a score from 0 to 1. It is fitted on a sample of labelled
 texts, with evidence from models that have not seen them.
 
-Words and spellings grow with the corpus and stay in tables. Only the commonest words are sent
-to the executors with their evidence; all others get theirs by a join.
+Words and spellings grow with the corpus and stay in tables. Words are spelled in blocks: each
+block counts its distinct spellings and gets back the evidence of just these. Only the
+commonest words are sent to the executors with their evidence; all others get theirs by a join.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civitas.llm.samples import fold, sample_per_label
-from civitas.llm.storage import stored
+from civitas.llm.storage import passing_tables, stored
 
 ORDER = 8
 DISCOUNT = 0.75
@@ -39,6 +40,7 @@ WORD = re.compile(r"[^\W\d_]+")
 COMMON_WORDS = 300_000
 LONGEST_COMMON_WORD = 64
 HELD_WORDS = 200_000
+BLOCK = 1 << 17
 CURVE_TEXTS = 500
 
 # Word counts by the texts that they come from: the first two leave out the texts of the curve.
@@ -60,15 +62,11 @@ def spell(word: str) -> list[str]:
     return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _spellings(words: pd.Series) -> pd.Series:
-    return words.map(spell)
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """Distinct words of ``texts`` (``text``, ``toxic``, ``for_curve``; the last two may be null).
 
-    Returns ``word_id``, ``word``, its count ``n`` and the columns of ``COUNTS``.
+    Returns ``word``, its count ``n``, the columns of ``COUNTS`` and ``block``, a number that the
+    word shares with ``BLOCK`` words at most.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +90,34 @@ def count_words(texts: DataFrame) -> DataFrame:
     counts = rows.mapInPandas(count, "toxic int, for_curve boolean, word string, n long").groupBy("word").agg(
         F.sum("n").alias("n"), *[F.sum(F.when(F.expr(which), F.col("n")).otherwise(0)).alias(name) for name, which in COUNTS.items()]
     )
-    return stored(counts.withColumn("word_id", F.monotonically_increasing_id()), "toxicity_words")
+    return stored(counts.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK)), "toxicity_words")
+
+
+def block_spellings(words: DataFrame) -> DataFrame:
+    """The spellings of each block of counted words: ``block``, ``gram`` and the columns of ``COUNTS``.
+
+    A spelling may have several rows in a block, each with a part of its counts.
+    """
+
+    def distinct(block: int, rows: pd.DataFrame) -> pd.DataFrame:
+        places: dict[str, int] = {}
+        spelled = [spell(word) for word in rows["word"]]
+        at = np.fromiter((places.setdefault(gram, len(places)) for grams in spelled for gram in grams), np.int64)
+        lengths = np.fromiter(map(len, spelled), np.int64)
+        counts = {name: np.bincount(at, np.repeat(rows[name].to_numpy(), lengths)).astype(np.int64) for name in COUNTS}
+        return pd.DataFrame({"block": block, "gram": list(places), **counts})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= BLOCK:
+                yield from (distinct(*block) for block in pd.concat(held).groupby("block"))
+                held = []
+        if held:
+            yield from (distinct(*block) for block in pd.concat(held).groupby("block"))
+
+    return words.select("block", "word", *COUNTS).mapInPandas(count, f"block long, gram string, {', '.join(f'{name} long' for name in COUNTS)}")
 
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
@@ -101,23 +126,27 @@ def shared_backoff(grams: DataFrame) -> DataFrame:
     Returns ``ending`` (every gram without its first character, and all endings of those) and
     its probability ``lower``.
     """
-    longer = grams.select(F.explode(F.expr("transform(sequence(1, length(gram) - 1), i -> substring(gram, i))")).alias("gram")).distinct()
-    followed = longer.groupBy(F.expr("substring(gram, 2)").alias("ending")).agg(F.count(F.lit(1)).alias("n"))
     context = Window.partitionBy(F.expr("left(ending, length(ending) - 1)"))
     total = F.sum("n").over(context)
-    shares = followed.select(
-        "ending",
-        F.length("ending").alias("size"),
-        (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total).alias("own"),
-        (DISCOUNT * F.count(F.lit(1)).over(context) / total).alias("rest"),
-    )
-    shares = stored(shares, "toxicity_backoff")
-    letters = max(2, shares.where("size = 1").count())
-    levels = [shares.where("size = 1").select("ending", (F.col("own") + F.col("rest") / letters).alias("lower"))]
-    for size in range(2, ORDER):
-        shorter = levels[-1].select(F.col("ending").alias("shorter"), "lower")
-        level = shares.where(F.col("size") == size).join(shorter, F.expr("substring(ending, 2) = shorter"))
-        levels.append(stored(level.select("ending", (F.col("own") + F.col("rest") * F.col("lower")).alias("lower")), "toxicity_backoff"))
+    followed, endings = {}, None
+    for size in range(ORDER - 1, 0, -1):
+        longer = grams.where(F.length("gram") == size + 1).select("gram")
+        longer = longer if endings is None else longer.unionByName(endings.select(F.col("ending").alias("gram")))
+        endings = stored(longer.groupBy(F.expr("substring(gram, 2)").alias("ending")).agg(F.count(F.lit(1)).alias("n")), "toxicity_endings")
+        followed[size] = endings
+    letters = max(2, endings.count())
+    levels: list[DataFrame] = []
+    for size in range(1, ORDER):
+        shares = followed[size].select(
+            "ending",
+            (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total).alias("own"),
+            (DISCOUNT * F.count(F.lit(1)).over(context) / total).alias("rest"),
+        )
+        if levels:
+            shares = shares.join(levels[-1].select(F.col("ending").alias("shorter"), "lower"), F.expr("substring(ending, 2) = shorter"))
+        else:
+            shares = shares.withColumn("lower", F.lit(1.0) / letters)
+        levels.append(stored(shares.select("ending", (F.col("own") + F.col("rest") * F.col("lower")).alias("lower")), "toxicity_backoff"))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -128,47 +157,77 @@ def _probability(count: str) -> Column:
     return (F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) + left_over * F.col("lower")) / (F.sum(count).over(context) + BACKOFF_WEIGHT)
 
 
+def spelling_evidence(in_blocks: DataFrame) -> DataFrame:
+    """``gram``, ``evidence`` and ``tried`` of those spellings in ``block_spellings`` that have any.
+
+    ``tried`` is null for spellings that don't occur in the curve's texts, where it isn't used.
+    """
+    in_curve = F.expr("toxic_count + ordinary_count > tried_toxic + tried_ordinary")
+    with passing_tables(in_blocks.sparkSession):
+        grams = stored(in_blocks.groupBy("gram").agg(*[F.sum(c).alias(c) for c in COUNTS]), "toxicity_spellings")
+        with passing_tables(in_blocks.sparkSession):
+            backed = grams.join(shared_backoff(grams), F.expr("substring(gram, 2) = ending")).drop("ending")
+            backed = stored(backed, "toxicity_backed_spellings", lasting=True)
+        found = backed.select(
+            "gram",
+            F.log(_probability("toxic_count") / _probability("ordinary_count")).alias("evidence"),
+            F.when(in_curve, F.log(_probability("tried_toxic") / _probability("tried_ordinary"))).alias("tried"),
+        )
+        return stored(found.where("evidence <> 0 or tried <> 0"), "toxicity_spelling_evidence", lasting=True)
+
+
 def word_evidence(words: DataFrame) -> DataFrame:
-    """``word``, ``n``, ``evidence`` and ``tried`` (evidence without the curve's texts) of counted words."""
-    grams = words.select(F.explode(_spellings("word")).alias("gram"), *COUNTS).groupBy("gram").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    grams = stored(grams, "toxicity_spellings")
-    spelled = grams.join(shared_backoff(grams), F.expr("substring(gram, 2) = ending")).select(
-        "gram",
-        F.log(_probability("toxic_count") / _probability("ordinary_count")).alias("evidence"),
-        F.log(_probability("tried_toxic") / _probability("tried_ordinary")).alias("tried"),
-    )
-    sums = words.select("word_id", F.explode(_spellings("word")).alias("gram")).join(spelled, "gram").groupBy("word_id")
-    sums = sums.agg(F.sum("evidence").alias("evidence"), F.sum("tried").alias("tried"))
-    return stored(words.select("word_id", "word", "n").join(sums, "word_id").drop("word_id"), "toxicity_evidence")
+    """``word``, ``n``, ``evidence`` and ``tried`` of counted words.
 
+    ``tried`` is the evidence without the curve's texts, for the words of these texts.
+    """
 
-def common_words(evidence: DataFrame) -> pd.DataFrame:
+    def add_up(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        places = {gram: i for i, gram in enumerate(known["gram"], 1)}
+        spelled = [spell(word) for word in rows["word"]]
+        at = np.fromiter((places.get(gram, 0) for grams in spelled for gram in grams), np.int64)
+        starts = np.cumsum([0, *map(len, spelled[:-1])])
+        sums = {name: np.add.reduceat(np.r_[0.0, known[name].fillna(0.0).to_numpy(float)][at], starts) for name in ("evidence", "tried")}
+        return pd.DataFrame({"word": rows["word"], "n": rows["n"], **sums})
+
+    with passing_tables(words.sparkSession):
+        with passing_tables(words.sparkSession):
+            in_blocks = stored(block_spellings(words), "toxicity_block_spellings")
+            known = in_blocks.select("block", "gram").join(spelling_evidence(in_blocks), "gram")
+            known = stored(known, "toxicity_known_spellings", lasting=True)
+        found = words.select("block", "word", "n").groupBy("block").cogroup(known.groupBy("block"))
+        return stored(found.applyInPandas(add_up, "word string, n long, evidence double, tried double"), "toxicity_evidence", lasting=True)
+
+
+def common_words(evidence: DataFrame) -> pa.Table:
     """About ``COMMON_WORDS`` of the commonest words at most, none of them very long."""
     total = evidence.count()
     least = evidence.agg(F.percentile_approx("n", 1 - COMMON_WORDS / total)).first()[0] if total > COMMON_WORDS else 0
-    return evidence.where((F.col("n") > least) & (F.length("word") <= LONGEST_COMMON_WORD)).select("word", "evidence", "tried").toPandas()
+    return evidence.where((F.col("n") > least) & (F.length("word") <= LONGEST_COMMON_WORD)).select("word", "evidence", "tried").toArrow()
 
 
-def text_features(rows: DataFrame, evidence: DataFrame, common: pd.DataFrame, column: str = "evidence") -> DataFrame:
+def text_features(rows: DataFrame, evidence: DataFrame, common: pa.Table, column: str = "evidence") -> DataFrame:
     """Mean evidence per word (``mean``), and the mean of the two strongest words (``strongest``).
 
     ``rows`` has ``text`` and ``document``; the latter is returned as it came. ``column`` names
     the evidence to use. Texts without a word have 0 for both.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(common["word"], common[column])))
+    shared = rows.sparkSession.sparkContext.broadcast(common.select(["word", column]))
 
     @F.pandas_udf("n long, total double, top array<double>, others array<string>")
-    def read(texts: pd.Series) -> pd.DataFrame:
-        known, found = shared.value, []
-        for text in texts:
-            words = words_of(text)
-            values = np.fromiter(map(known.get, words, repeat(np.nan)), np.float64, len(words))
-            missing = np.isnan(values)
-            others = [words[i] for i in np.flatnonzero(missing)]
-            values = values[~missing] if others else values
-            top = np.partition(values, -2)[-2:] if len(values) > 1 else values
-            found.append((len(words), float(values.sum()), top.tolist(), others))
-        return pd.DataFrame(found, columns=["n", "total", "top", "others"])
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = dict(zip(*(values.to_pylist() for values in shared.value.columns)))
+        for texts in batches:
+            found = []
+            for text in texts:
+                words = words_of(text)
+                values = np.fromiter(map(known.get, words, repeat(np.nan)), np.float64, len(words))
+                missing = np.isnan(values)
+                others = [words[i] for i in np.flatnonzero(missing)]
+                values = values[~missing] if others else values
+                top = np.partition(values, -2)[-2:] if len(values) > 1 else values
+                found.append((len(words), float(values.sum()), top.tolist(), others))
+            yield pd.DataFrame(found, columns=["n", "total", "top", "others"])
 
     found = stored(rows.select(F.monotonically_increasing_id().alias("row"), "document", read("text").alias("found")), "toxicity_texts")
     others = found.select("row", F.explode("found.others").alias("word")).join(evidence.select("word", F.col(column).alias("value")), "word")
@@ -204,6 +263,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, kept: list[str]) ->
     without any evidence scores. Without texts of both classes every text scores near 0.
     ``labels`` has one row for each document.
     """
+    with passing_tables(documents.sparkSession):
+        return stored(_scores(documents, labels, kept), "toxicity_scores", lasting=True)
+
+
+def _scores(documents: DataFrame, labels: DataFrame, kept: list[str]) -> DataFrame:
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
     curve_labels = stored(sample_per_label(labels.where(for_curve), "doc_id", "toxic", CURVE_TEXTS), "toxicity_curve")

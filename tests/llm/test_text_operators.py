@@ -4,14 +4,18 @@ All texts here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from civitas.llm import bpe, chat, decontamination, extraction, language, licenses, quality, similarity, toxicity, warc
+from civitas.session import checkpoint_root
 
 RANDOM = random.Random(5)
 VOCABULARY = [f"word{i}" for i in range(300)]
@@ -205,6 +209,43 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert late_insult > 2 * long_word
 
 
+def plain_word_evidence(counted, toxic="toxic", ordinary="ordinary"):
+    """Evidence of each word, from plain dictionaries."""
+    grams = Counter()
+    for word, *counts in counted:
+        for gram in toxicity.spell(word):
+            for name, n in zip((toxic, ordinary), counts):
+                grams[name, gram] += n
+    known = {gram for _, gram in grams}
+    longer = {gram[i:] for gram in known for i in range(len(gram) - 1)}
+    followed = Counter(gram[1:] for gram in longer)
+
+    def lower(ending):
+        if not ending:
+            return 1 / sum(len(e) == 1 for e in followed)
+        same = [n for e, n in followed.items() if len(e) == len(ending) and e[:-1] == ending[:-1]]
+        return (followed[ending] - 0.75 + 0.75 * len(same) * lower(ending[1:])) / sum(same)
+
+    def probability(name, gram):
+        same = [grams[name, g] for g in known if g[:-1] == gram[:-1]]
+        rest = 0.75 * sum(n > 0 for n in same) + 5
+        return (max(grams[name, gram] - 0.75, 0) + rest * lower(gram[1:])) / (sum(same) + 5)
+
+    return {word: sum(math.log(probability(toxic, g) / probability(ordinary, g)) for g in toxicity.spell(word)) for word, *_ in counted}
+
+
+def test_word_evidence_equals_a_plain_version_and_leaves_one_table(spark):
+    """The words are made up for the test."""
+    counted = [("lamp", 0, 4), ("lampshade", 1, 2), ("grumblefoo", 5, 0), ("grumbling", 0, 1), ("zwurbel", 0, 0), ("a", 2, 2)]
+    rows = [(i // 4, word, 9, t, o, t, o) for i, (word, t, o) in enumerate(counted)]
+    words = spark.createDataFrame(rows, "block long, word string, n long, toxic_count long, ordinary_count long, tried_toxic long, tried_ordinary long")
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "civitas"
+    before = set(root.glob("*/*"))
+    found = {r.word: r.evidence for r in toxicity.word_evidence(words).collect()}
+    assert found == pytest.approx(plain_word_evidence(counted))
+    assert [folder.parent.name for folder in set(root.glob("*/*")) - before] == ["toxicity_evidence"]
+
+
 def test_quality_counts(spark):
     line = "a b c d e f"
     rows = [(1, f"{line}\n{line}\n\n#$ x"), (2, None), (3, " ".join(words(80)))]
