@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from civitas.llm.samples import fold, sample_per_label
 from civitas.llm.storage import passing_tables, stored
+from civitas.llm.text import row_key
 
 ORDER = 8
 DISCOUNT = 0.75
@@ -313,6 +314,13 @@ def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that score below 0.5, with their columns as they came."""
+    """The documents that score below 0.5, with their columns as they came.
+
+    Equal texts score the same, so the toxic ones are left out by a digest of their text.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return toxicity_scores(docs, training_labels(labels), docs.columns).where("score < 0.5").select("document.*")
+    digest = row_key(F.col("text"))
+    with passing_tables(spark):
+        scored = toxicity_scores(docs.select("doc_id", "text", digest.alias("digest")), training_labels(labels), ["digest"])
+        toxic = stored(scored.where("score >= 0.5").select(F.col("document.digest").alias("toxic_text")).distinct(), "toxic_texts", lasting=True)
+    return docs.join(toxic, digest == F.col("toxic_text"), "left_anti")
