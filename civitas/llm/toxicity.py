@@ -43,6 +43,7 @@ LONGEST_COMMON_WORD = 64
 HELD_WORDS = 200_000
 BLOCK = 1 << 17
 CURVE_TEXTS = 500
+PARTS = 2
 
 # Word counts by the texts that they come from: the first two leave out the texts of the curve.
 COUNTS = {
@@ -63,11 +64,10 @@ def spell(word: str) -> list[str]:
     return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
+def word_counts(texts: DataFrame) -> DataFrame:
     """Distinct words of ``texts`` (``text``, ``toxic``, ``for_curve``; the last two may be null).
 
-    Returns ``word``, its count ``n``, the columns of ``COUNTS`` and ``block``, a number that the
-    word shares with ``BLOCK`` words at most.
+    Returns ``word``, its count ``n`` and the columns of ``COUNTS``.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,10 +88,26 @@ def count_words(texts: DataFrame) -> DataFrame:
         yield from counted()
 
     rows = texts.select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"), F.coalesce("for_curve", F.lit(False)).alias("for_curve"))
-    counts = rows.mapInPandas(count, "toxic int, for_curve boolean, word string, n long").groupBy("word").agg(
+    return rows.mapInPandas(count, "toxic int, for_curve boolean, word string, n long").groupBy("word").agg(
         F.sum("n").alias("n"), *[F.sum(F.when(F.expr(which), F.col("n")).otherwise(0)).alias(name) for name, which in COUNTS.items()]
     )
-    return stored(counts.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK)), "toxicity_words")
+
+
+def count_words(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """Distinct words of ``documents`` (``doc_id``, ``text``), counted by ``marks`` (``doc_id``, ``toxic``, ``for_curve``).
+
+    Returns the columns of ``word_counts`` and ``block``, a number that the word shares with
+    ``BLOCK`` words at most. Texts are shuffled to meet their marks. This is done for one of
+    ``PARTS`` parts of the documents at a time, so the disk never holds all texts once more.
+    """
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS))
+    with passing_tables(documents.sparkSession):
+        parts = [
+            stored(word_counts(documents.where(part == i).select("doc_id", "text").join(marks, "doc_id", "left")), "toxicity_word_counts")
+            for i in range(PARTS)
+        ]
+        counts = reduce(DataFrame.unionByName, parts).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *COUNTS)])
+        return stored(counts.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK)), "toxicity_words", lasting=True)
 
 
 def block_spellings(words: DataFrame) -> DataFrame:
@@ -273,7 +289,7 @@ def _scores(documents: DataFrame, labels: DataFrame, kept: list[str]) -> DataFra
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
     curve_labels = stored(sample_per_label(labels.where(for_curve), "doc_id", "toxic", CURVE_TEXTS), "toxicity_curve")
     marks = labels.join(F.broadcast(curve_labels.select("doc_id", F.lit(True).alias("for_curve"))), "doc_id", "left")
-    words = count_words(documents.select("doc_id", "text").join(marks, "doc_id", "left"))
+    words = count_words(documents, marks)
     evidence = word_evidence(words)
     common = common_words(evidence)
 

@@ -246,6 +246,26 @@ def test_word_evidence_equals_a_plain_version_and_leaves_one_table(spark):
     assert [folder.parent.name for folder in set(root.glob("*/*")) - before] == ["toxicity_evidence"]
 
 
+def test_words_are_counted_without_shuffling_all_texts_at_once(spark, monkeypatch):
+    """The texts are made up for the test; ids may repeat or be null."""
+    rows = [(i, f"the lamp{chr(97 + i % 20)} The") for i in range(200)] + [(7, "lamph again"), (None, "the end"), (201, None), (202, "")]
+    marks = [(i, i % 2, True if i % 10 < 2 else None) for i in range(100)]
+    expected = {}
+    for i, text in rows:
+        toxic, for_curve = next(((t, c) for d, t, c in marks if d == i), (None, None))
+        for word in toxicity.words_of(text):
+            counts = expected.setdefault(word, [0] * 5)
+            for at, counted in enumerate([True, toxic == 1 and not for_curve, toxic == 0 and not for_curve, toxic == 1, toxic == 0]):
+                counts[at] += counted
+    joined, count = [], toxicity.word_counts
+    monkeypatch.setattr(toxicity, "word_counts", lambda texts: joined.append(texts.count()) or count(texts))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = toxicity.count_words(documents, spark.createDataFrame(marks, "doc_id long, toxic int, for_curve boolean")).collect()
+    assert {r.word: [r.n, *(r[name] for name in toxicity.COUNTS)] for r in found} == expected
+    assert len(found) == len(expected)
+    assert sum(joined) == len(rows) and max(joined) < 0.7 * len(rows)
+
+
 def test_quality_counts(spark):
     line = "a b c d e f"
     rows = [(1, f"{line}\n{line}\n\n#$ x"), (2, None), (3, " ".join(words(80)))]
