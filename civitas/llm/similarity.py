@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.storage import passing_tables, stored
+from civitas.llm.storage import passing_tables, small_batches, stored, stored_compactly
 from civitas.llm.text import WHITE_SPACE, lower_ascii, words_between
 
 SHINGLE = 5
@@ -93,6 +93,14 @@ def _hashed(documents: DataFrame, *kept: str) -> DataFrame:
     return documents.select("doc_id", *kept, F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
+def repeated_values(values: np.ndarray) -> pd.DataFrame:
+    """Those of the ``values`` that occur at least ``LEAST_LOCAL_COUNT`` times, and how often; sorts them in place."""
+    values.sort()
+    last = LEAST_LOCAL_COUNT - 1
+    often = np.unique(values[last:][values[last:] == values[: max(0, len(values) - last)]])
+    return pd.DataFrame({"shingle": often, "n": np.searchsorted(values, often, "right") - np.searchsorted(values, often)})
+
+
 def frequent_shingles(documents: DataFrame, most: int = 200_000) -> pd.Series:
     """Estimated counts of the most frequent shingles, by shingle.
 
@@ -102,22 +110,26 @@ def frequent_shingles(documents: DataFrame, most: int = 200_000) -> pd.Series:
     """
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sets: dict[bytes, np.ndarray] = {}
+        # One large array goes back to the system when the task ends; many small ones would stay with the worker.
+        values = np.empty(2 * COUNTED_AT_ONCE, np.int64)
+        seen: set[bytes] = set()
         size = 0
-
-        def repeated() -> pd.DataFrame:
-            values, n = np.unique(np.concatenate([*sets.values(), np.empty(0, np.int64)]), return_counts=True)
-            return pd.DataFrame({"shingle": values[n >= LEAST_LOCAL_COUNT], "n": n[n >= LEAST_LOCAL_COUNT]})
-
         for batch in batches:
             for words in batch["words"]:
                 found = shingle_set(words)
-                sets[found[:8].tobytes()] = found
+                start = found[:8].tobytes()
+                if start in seen:
+                    continue
+                seen.add(start)
+                if size + len(found) > len(values):
+                    values = np.concatenate([values[:size], np.empty(len(found), np.int64)])
+                values[size : size + len(found)] = found
                 size += len(found)
                 if size >= COUNTED_AT_ONCE:
-                    yield repeated()
-                    sets, size = {}, 0
-        yield repeated()
+                    yield repeated_values(values[:size])
+                    seen.clear()
+                    size = 0
+        yield repeated_values(values[:size])
 
     found = _hashed(documents).mapInPandas(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return found.orderBy(F.desc("n"), "shingle").limit(most).toPandas().set_index("shingle")["n"].sort_index()
@@ -249,7 +261,7 @@ def shingle_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"node": batch["doc_id"], "found": [shingle_set(words) for words in batch["words"]]})
 
-    nodes = stored(nodes.distinct(), "measured_texts")
+    nodes = stored_compactly(nodes.distinct(), "measured_texts")
     chosen = documents.where(maybe_among(nodes, "doc_id")).join(nodes, "doc_id", "left_semi")
     return stored(_hashed(chosen).mapInPandas(sets, "node long, found array<long>"), "shingle_sets")
 
@@ -305,7 +317,7 @@ def linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     part = F.pmod(F.xxhash64("node"), F.expr(f"partners div {MET_AT_ONCE} + 1"))
     places = pairs.select("hub", part.alias("part"), F.explode(F.array("hub", "node")).alias("doc_id")).distinct()
-    places = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "part")).alias("places")), "compared_texts")
+    places = stored_compactly(places.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "part")).alias("places")), "compared_texts")
     chosen = documents.where(maybe_among(places, "doc_id")).join(places, "doc_id")
     sets = _hashed(chosen, "places").select("doc_id", "places", shingles("words").alias("found"))
     sets = sets.select("doc_id", "found", F.inline("places")).repartition("hub", "part")
@@ -318,7 +330,7 @@ def components(links: DataFrame) -> DataFrame:
     Every round hangs each node's neighbours on its smallest neighbour, first those above the
     node, then those below, until nothing changes. Nodes that are smallest have no row.
     """
-    edges = stored(links.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).where("a <> b").distinct(), "links")
+    edges = stored_compactly(links.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).where("a <> b").distinct(), "links")
     state = None
     while True:
         digest = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -330,7 +342,7 @@ def components(links: DataFrame) -> DataFrame:
         upper = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = upper.groupBy("a").agg(F.min("b").alias("m"))
         lower = upper.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        edges = stored(lower.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+        edges = stored_compactly(lower.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -351,13 +363,13 @@ def crowded_members(nodes: DataFrame, crowded: DataFrame, groups: DataFrame) ->
     """
     postings = nodes.select("node", F.explode("prefix").alias("shingle")).where(maybe_among(crowded, "shingle"))
     placed = postings.join(crowded, "shingle").join(groups, "node", "left")
-    placed = stored(placed.select("shingle", "node", F.coalesce("component", "node").alias("component")), "crowded_postings")
+    placed = stored_compactly(placed.select("shingle", "node", F.coalesce("component", "node").alias("component")), "crowded_postings")
     sizes = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     common = placed.groupBy("component", "node").agg(F.count(F.lit(1)).alias("size"))
     centres = common.groupBy(F.col("component").alias("main")).agg(F.expr("max_by(node, struct(size, -node))").alias("centre"))
     members = placed.join(largest.select("shingle", F.col("top.component").alias("main")), "shingle").select("main", "node", "component").distinct()
-    return stored(members.join(centres, "main"), "crowded_members")
+    return stored_compactly(members.join(centres, "main"), "crowded_members")
 
 
 def pairs_by_sketch(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -424,7 +436,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     id that links lead to. Null and wordless texts have no shingles and are linked with
     nothing. Rows that repeat an id count as one document with several texts.
     """
-    with passing_tables(documents.sparkSession):
+    with passing_tables(documents.sparkSession), small_batches(documents.sparkSession):
         return stored(_groups(documents.select("doc_id", "text")), "near_duplicates", lasting=True)
 
 
@@ -432,33 +444,33 @@ def _groups(documents: DataFrame) -> DataFrame:
     frequency = frequent_shingles(documents)
     prefixes = stored(document_prefixes(documents, frequency).withColumn("row", F.monotonically_increasing_id()), "shingle_prefixes")
     same = prefixes.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    same = stored(same.select("digest", F.col("first.doc_id").alias("node"), F.col("first.row").alias("row")), "distinct_sets")
+    same = stored_compactly(same.select("digest", F.col("first.doc_id").alias("node"), F.col("first.row").alias("row")), "distinct_sets")
     filled = prefixes.where("n > 0")
-    repeated = stored(filled.select("row").join(same.select("row"), "row", "left_anti"), "repeated_sets")
+    repeated = stored_compactly(filled.select("row").join(same.select("row"), "row", "left_anti"), "repeated_sets")
     may_repeat = maybe_among(repeated, "row")
     nodes = filled.where(~may_repeat).unionByName(filled.where(may_repeat).join(repeated, "row", "left_anti"))
     nodes = nodes.select(F.col("doc_id").alias("node"), "n", "asked", "prefix")
-    met = stored(near_pairs(nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))), "near_pairs")
+    met = stored_compactly(near_pairs(nodes.select("node", "n", "asked", F.posexplode("prefix").alias("place", "shingle"))), "near_pairs")
     sketches = filled.select(F.col("doc_id").alias("node"), "n", "sketch")
-    candidates = stored(possible_pairs(_enough(met.where("counts")), sketches), "candidates")
+    candidates = stored_compactly(possible_pairs(_enough(met.where("counts")), sketches), "candidates")
     nearest = with_hubs(candidates).groupBy("node").agg(F.max(F.struct("partners", "hub", "x", "y")).alias("pair")).select("node", "pair.*")
-    nearest = stored(nearest, "compared_pairs")
-    links = stored(linked(nearest, documents), "near_links")
+    nearest = stored_compactly(nearest, "compared_pairs")
+    links = stored_compactly(linked(nearest, documents), "near_links")
     groups = components(links)
     rest = candidates
     for end in ("x", "y"):
         rest = rest.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
     rest = rest.where("coalesce(x_group, x) <> coalesce(y_group, y)").select("x", "y")
-    crowded = stored(met.where("crowded is not null").select(F.col("crowded").alias("shingle")).distinct(), "crowded_shingles")
+    crowded = stored_compactly(met.where("crowded is not null").select(F.col("crowded").alias("shingle")).distinct(), "crowded_shingles")
     if not crowded.isEmpty():
         members = crowded_members(nodes, crowded, groups)
-        many = stored(members.groupBy("main").count().where(F.col("count") > MET_AT_ONCE).select("main"), "large_crowds")
+        many = stored_compactly(members.groupBy("main").count().where(F.col("count") > MET_AT_ONCE).select("main"), "large_crowds")
         rest = rest.unionByName(pairs_by_sketch(members.join(many, "main", "left_anti"), sketches))
         if not many.isEmpty():
             members = members.join(many, "main", "left_semi")
             sets = shingle_sets(documents, _ends(members.select("node", "centre")))
             rest = rest.unionByName(possible_pairs(remaining_pairs(members, sets, frequency), sketches))
-    rest = stored(rest.distinct().join(nearest, ["x", "y"], "left_anti"), "remaining_pairs")
+    rest = stored_compactly(rest.distinct().join(nearest, ["x", "y"], "left_anti"), "remaining_pairs")
     links = links.unionByName(linked(with_hubs(rest), documents))
     copies = filled.select("doc_id", "digest").join(same, "digest").where("doc_id <> node").select(F.col("doc_id").alias("x"), F.col("node").alias("y"))
     groups = components(links.unionByName(copies))

@@ -8,13 +8,14 @@ import math
 import random
 import re
 from collections import Counter
+from contextlib import nullcontext
 from itertools import combinations
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from civitas.llm import bpe, chat, decontamination, extraction, language, licenses, quality, similarity, toxicity, warc
+from civitas.llm import bpe, chat, decontamination, extraction, language, licenses, quality, similarity, storage, toxicity, warc
 from civitas.session import checkpoint_root
 
 RANDOM = random.Random(5)
@@ -94,6 +95,45 @@ def test_texts_that_only_share_a_passage_are_not_compared_whole(spark, monkeypat
     assert sum(compared) == 1
 
 
+def test_links_are_stored_in_few_files_by_many_tasks(spark, monkeypatch):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(similarity, "passing_tables", nullcontext)
+    links = Path(checkpoint_root(spark).removeprefix("file:")) / "civitas" / "links"
+    older = set(links.glob("*"))
+    rows = [(i, " ".join([*(f"text{i // 2}-{j}" for j in range(30)), *["more"] * (i % 2)])) for i in range(400)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near_duplicate_groups(spark, rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {i: (26 + i % 2, i - i % 2) for i, _ in rows}
+    assert 0 < max(len(list(folder.glob("part-*"))) for folder in set(links.glob("*")) - older) <= spark.sparkContext.defaultParallelism
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.iloc[:1].assign(n=batch["text"].str.len().sum())[["n"]]
+
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('x', 200000) AS text")
+    with storage.small_batches(spark):
+        found = [row.n for row in texts.mapInPandas(sizes, "n long").collect()]
+    assert sum(found) == 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(storage.BATCH_BYTES, None) is None
+
+
+def test_shingles_that_occur_repeatedly_are_counted():
+    chosen = np.random.default_rng(6)
+    for size in (0, 1, 3, 4, 5, 1000):
+        values = chosen.integers(-100, 100, size)
+        counts = {value: n for value, n in Counter(values.tolist()).items() if n >= similarity.LEAST_LOCAL_COUNT}
+        found = similarity.repeated_values(values)
+        assert dict(zip(found["shingle"].tolist(), found["n"].tolist())) == counts
+
+
 def test_sketches_never_rule_out_linked_sets():
     chosen = np.random.default_rng(4)
     for size in (1, 7, 63, 64, 65, 127, 128, 129, 1000):
