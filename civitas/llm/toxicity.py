@@ -38,6 +38,8 @@ ORDER = 8
 DISCOUNT = 0.75
 BACKOFF_WEIGHT = 5.0
 WORD = re.compile(r"[^\W\d_]+")
+# Lower case for ASCII letters and a space for all other ASCII characters; the bytes of others stay.
+ASCII_LETTERS = bytes(byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalpha() else ord(" ") for byte in range(256))
 COMMON_WORDS = 300_000
 LONGEST_COMMON_WORD = 64
 HELD_WORDS = 200_000
@@ -55,13 +57,31 @@ COUNTS = {
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """The matches of ``WORD`` in the text in lower case.
+
+    ASCII is split by a table of its letters, so the slower pattern only sees pieces with other
+    characters that aren't all letters.
+    """
+    if not text:
+        return []
+    if "Σ" in text:  # its lower case depends on the characters around it, also on those between words
+        return WORD.findall(text.lower())
+    pieces = text.encode().translate(ASCII_LETTERS).decode()
+    if pieces.isascii():
+        return pieces.split()
+    words = []
+    for piece in pieces.lower().split():
+        if piece.isalpha():
+            words.append(piece)
+        else:
+            words += WORD.findall(piece)
+    return words
 
 
 def spell(word: str) -> list[str]:
     """Each character of a word, and its end, after up to seven characters of context."""
     spelled = f"^{word}$"
-    return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
+    return [spelled[:end] for end in range(2, min(ORDER, len(spelled)) + 1)] + [spelled[end - ORDER : end] for end in range(ORDER + 1, len(spelled) + 1)]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

@@ -286,6 +286,15 @@ def test_word_evidence_equals_a_plain_version_and_leaves_one_table(spark):
     assert [folder.parent.name for folder in set(root.glob("*/*")) - before] == ["toxicity_evidence"]
 
 
+def test_words_equal_the_pattern_and_ascii_is_split_without_it(monkeypatch):
+    """The texts are random characters, made up for the test."""
+    chosen, letters = random.Random(8), [*map(chr, range(0x250)), *map(chr, range(0x370, 0x530)), *"ΣΣΣΣςİK'’.: \u3000\x85²½١_中Ⅷ"]
+    found = ["".join(chosen.choices(letters, k=chosen.randrange(30))) for _ in range(3000)]
+    assert [toxicity.words_of(text) for text in found] == [re.findall(r"[^\W\d_]+", text.lower()) for text in found]
+    monkeypatch.setattr(toxicity, "WORD", None)
+    assert toxicity.words_of("It's 2 Lamps,\nin_one") == ["it", "s", "lamps", "in", "one"]
+
+
 def test_words_are_counted_without_shuffling_all_texts_at_once(spark, monkeypatch):
     """The texts are made up for the test; ids may repeat or be null."""
     rows = [(i, f"the lamp{chr(97 + i % 20)} The") for i in range(200)] + [(7, "lamph again"), (None, "the end"), (201, None), (202, "")]
